@@ -33,64 +33,68 @@ def _unquote(c: Column) -> Column:
 
 def _agent(tokens: Column, first: int) -> Column:
     # tokens from position `first` (0-based) to the end, joined by one space
-    return _unquote(F.array_join(F.slice(tokens, first + 1, F.size(tokens) - first), " "))
+    n = F.greatest(F.size(tokens) - first, F.lit(0))
+    return _unquote(F.array_join(F.slice(tokens, first + 1, n), " "))
 
 
 def _valid(ts: Column, status: Column) -> Column:
     return ts.isNotNull() & status.isNotNull() & (status < 400)
 
 
+def _parsed(lines: DataFrame, line: str, fields) -> DataFrame:
+    """Tokenize each line once and build the typed fields from the tokens.
+
+    The fields come out of a one-element ``inline`` generator, so filters on
+    them (token count, validity) stay above it and are not pushed down as
+    repeated copies of the split and the time parse.
+    """
+    keep = [c for c in lines.columns if c != line]
+    tok = lines.select(*keep, _tokens(F.col(line)).alias("_t"))
+    t = F.col("_t")
+    row = F.struct(F.size(t).alias("_n"), *[expr(t).alias(name) for name, expr in fields])
+    return tok.select(*keep, F.inline(F.array(row)))
+
+
 def parse_tracker(lines: DataFrame, line: str = "line") -> DataFrame:
     """Tracker-format lines -> typed hits with a validity flag.
 
     Keeps every column of ``lines`` besides ``line`` (source_file, line_no).
     """
-    t = _tokens(F.col(line))
-    keep = [c for c in lines.columns if c != line]
-    parsed = lines.select(*keep, t.alias("_t")).where(F.size("_t") >= TRACKER_MIN_TOKENS)
-    tok = F.col("_t")
-    ts = parse_local(F.concat_ws(" ", F.get(tok, 4), F.get(tok, 5)))
-    status = F.get(tok, 9).try_cast("int")
-    return parsed.select(
-        *keep,
-        F.get(tok, 0).alias("guid"),
-        F.get(tok, 1).alias("ip"),
-        F.get(tok, 2).alias("remote_user"),
-        ts.alias("ts"),
-        F.regexp_replace(F.get(tok, 6), r'^"', "").alias("method"),
-        F.get(tok, 7).alias("url"),
-        status.alias("status"),
-        F.get(tok, 10).try_cast("long").alias("bytes"),
-        _unquote(F.get(tok, 11)).alias("referrer"),
-        _agent(tok, 12).alias("agent"),
-        _valid(ts, status).alias("valid"),
-    )
+    fields = [
+        ("guid", lambda t: F.get(t, 0)),
+        ("ip", lambda t: F.get(t, 1)),
+        ("remote_user", lambda t: F.get(t, 2)),
+        ("ts", lambda t: parse_local(F.concat_ws(" ", F.get(t, 4), F.get(t, 5)))),
+        ("method", lambda t: F.regexp_replace(F.get(t, 6), r'^"', "")),
+        ("url", lambda t: F.get(t, 7)),
+        ("status", lambda t: F.get(t, 9).try_cast("int")),
+        ("bytes", lambda t: F.get(t, 10).try_cast("long")),
+        ("referrer", lambda t: _unquote(F.get(t, 11))),
+        ("agent", lambda t: _agent(t, 12)),
+    ]
+    parsed = _parsed(lines, line, fields).where(F.col("_n") >= TRACKER_MIN_TOKENS).drop("_n")
+    return parsed.withColumn("valid", _valid(F.col("ts"), F.col("status")))
 
 
 def parse_edge(lines: DataFrame, line: str = "line") -> DataFrame:
     """Combined-format edge lines -> typed hits with a validity flag."""
-    t = _tokens(F.col(line))
-    keep = [c for c in lines.columns if c != line]
-    parsed = lines.select(*keep, t.alias("_t")).where(F.size("_t") >= EDGE_MIN_TOKENS)
-    tok = F.col("_t")
-    when_text = F.regexp_replace(F.get(tok, 3), r"^\[", "")
-    zone = F.regexp_replace(F.get(tok, 4), r"\]$", "")
-    ts = F.try_to_timestamp(F.concat_ws(" ", when_text, zone),
-                            F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    status = F.get(tok, 8).try_cast("int")
-    return parsed.select(
-        *keep,
-        F.get(tok, 0).alias("ip"),
-        F.get(tok, 1).alias("remote_user"),
-        ts.alias("ts"),
-        F.regexp_replace(F.get(tok, 5), r'^"', "").alias("method"),
-        F.get(tok, 6).alias("url"),
-        status.alias("status"),
-        F.get(tok, 9).try_cast("long").alias("bytes"),
-        _unquote(F.get(tok, 10)).alias("referrer"),
-        _agent(tok, 11).alias("agent"),
-        _valid(ts, status).alias("valid"),
-    )
+    def ts(t):
+        when_text = F.regexp_replace(F.get(t, 3), r"^\[", "")
+        zone = F.regexp_replace(F.get(t, 4), r"\]$", "")
+        return F.try_to_timestamp(F.concat_ws(" ", when_text, zone), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    fields = [
+        ("ip", lambda t: F.get(t, 0)),
+        ("remote_user", lambda t: F.get(t, 1)),
+        ("ts", ts),
+        ("method", lambda t: F.regexp_replace(F.get(t, 5), r'^"', "")),
+        ("url", lambda t: F.get(t, 6)),
+        ("status", lambda t: F.get(t, 8).try_cast("int")),
+        ("bytes", lambda t: F.get(t, 9).try_cast("long")),
+        ("referrer", lambda t: _unquote(F.get(t, 10))),
+        ("agent", lambda t: _agent(t, 11)),
+    ]
+    parsed = _parsed(lines, line, fields).where(F.col("_n") >= EDGE_MIN_TOKENS).drop("_n")
+    return parsed.withColumn("valid", _valid(F.col("ts"), F.col("status")))
 
 
 def filter_pages(hits: DataFrame, pages, keep: bool = False, url: str = "url") -> DataFrame:
