@@ -77,23 +77,24 @@ def weblog_visits_daily(spark: SparkSession, root: str, out_dir: str | None = No
                         slice_ms: int = 3_600_000) -> DataFrame:
     """Whole tracker job: hits, page views and visits written as dt partitions.
 
-    Each output is partitioned by the local date; writes use dynamic partition
-    overwrite, so a rerun replaces only the days present in the run.  The
-    visits are read back from the written table.
+    Each stage reads the previous stage's written table, so lineage is cut at
+    every step and a lost executor only repeats the current stage.  Outputs
+    are partitioned by local date with dynamic partition overwrite, so a
+    rerun replaces only the days present in the run.  A visit belongs to the
+    day it starts.
     """
     out = out_dir or new_folder(spark, "weblog_visits_daily")
-    hits = weblog_page_filter(spark, root)
-    views = sessions.page_views_sliced(hits, slice_ms=slice_ms).select(*VIEW_COLUMNS)
-    vis = sessions.visits(views)
-    writes = [
-        (hits.withColumn("dt", local_date(F.col("ts"))), "hits"),
-        (views.withColumn("dt", local_date(F.col("ts"))), "page_views"),
-        (vis.withColumn("dt", local_date(F.col("in_time"))), "visits"),
-    ]
-    for df, name in writes:
+
+    def write(df: DataFrame, name: str) -> DataFrame:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(f"{out}/{name}"))
-    back = spark.read.parquet(f"{out}/visits")
+        return spark.read.parquet(f"{out}/{name}")
+
+    hits = write(weblog_page_filter(spark, root).withColumn("dt", local_date(F.col("ts"))), "hits")
+    views = sessions.page_views_sliced(hits.drop("dt"), slice_ms=slice_ms).select(*VIEW_COLUMNS)
+    views = write(views.withColumn("dt", local_date(F.col("ts"))), "page_views")
+    vis = sessions.visits(views.drop("dt")).withColumn("dt", local_date(F.col("in_time")))
+    back = write(vis, "visits")
     return back.select("guid", "session_no", "ip", "in_time", "out_time", "entry_url",
                        "exit_url", "referrer", "pages", "dt")
 
@@ -109,8 +110,11 @@ def edge_log_visits(spark: SparkSession, root: str, out_dir: str | None = None,
     hits = accesslog.filter_pages(edge_log_clean(spark, root).where("valid"), STATIC_PAGES)
     hits = hits.select("source_file", "line_no", "ip", "ts", "url", "status", "bytes",
                        "referrer", "agent")
-    views = sessions.page_views_sliced(hits, user="ip", slice_ms=slice_ms)
-    summary = (views.groupBy("ip", "session_no")
+    return _edge_job(spark, hits, out, slice_ms)
+
+
+def _edge_visits(views: DataFrame) -> DataFrame:
+    return (views.groupBy("ip", "session_no")
                .agg(F.min_by(F.struct("url", "referrer"), F.col("step")).alias("_f"),
                     F.max_by("url", "step").alias("exit_url"),
                     F.min("ts").alias("in_time"), F.max("ts").alias("out_time"),
@@ -119,8 +123,14 @@ def edge_log_visits(spark: SparkSession, root: str, out_dir: str | None = None,
                        F.col("_f.url").alias("entry_url"), "exit_url",
                        F.col("_f.referrer").alias("referrer"), "pages",
                        (F.unix_seconds("out_time") - F.unix_seconds("in_time")).alias("stay_s")))
+
+
+def _edge_job(spark: SparkSession, hits: DataFrame, out: str, slice_ms: int) -> DataFrame:
     hits.write.mode("overwrite").parquet(f"{out}/hits")
+    hits = spark.read.parquet(f"{out}/hits")
+    views = sessions.page_views_sliced(hits, user="ip", slice_ms=slice_ms)
     views.write.mode("overwrite").parquet(f"{out}/page_views")
+    summary = _edge_visits(spark.read.parquet(f"{out}/page_views"))
     summary.write.mode("overwrite").parquet(f"{out}/visits")
     return spark.read.parquet(f"{out}/visits")
 
