@@ -55,10 +55,20 @@ def _parsed(lines: DataFrame, line: str, fields) -> DataFrame:
     return tok.select(*keep, F.inline(F.array(row)))
 
 
-def parse_tracker(lines: DataFrame, line: str = "line") -> DataFrame:
+def _finish(parsed: DataFrame, min_tokens: int, keep_short: bool) -> DataFrame:
+    enough = F.col("_n") >= min_tokens
+    valid = _valid(F.col("ts"), F.col("status"))
+    if keep_short:
+        return parsed.withColumn("parsed", enough).withColumn("valid", enough & valid).drop("_n")
+    return parsed.where(enough).drop("_n").withColumn("valid", valid)
+
+
+def parse_tracker(lines: DataFrame, line: str = "line", keep_short: bool = False) -> DataFrame:
     """Tracker-format lines -> typed hits with a validity flag.
 
     Keeps every column of ``lines`` besides ``line`` (source_file, line_no).
+    With ``keep_short`` lines with too few tokens are kept too, flagged by
+    ``parsed`` = false.
     """
     fields = [
         ("guid", lambda t: F.get(t, 0)),
@@ -72,12 +82,12 @@ def parse_tracker(lines: DataFrame, line: str = "line") -> DataFrame:
         ("referrer", lambda t: _unquote(F.get(t, 11))),
         ("agent", lambda t: _agent(t, 12)),
     ]
-    parsed = _parsed(lines, line, fields).where(F.col("_n") >= TRACKER_MIN_TOKENS).drop("_n")
-    return parsed.withColumn("valid", _valid(F.col("ts"), F.col("status")))
+    return _finish(_parsed(lines, line, fields), TRACKER_MIN_TOKENS, keep_short)
 
 
-def parse_edge(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Combined-format edge lines -> typed hits with a validity flag."""
+def parse_edge(lines: DataFrame, line: str = "line", keep_short: bool = False) -> DataFrame:
+    """Combined-format edge lines -> typed hits with a validity flag (see
+    :func:`parse_tracker` for ``keep_short``)."""
     def ts(t):
         when_text = F.regexp_replace(F.get(t, 3), r"^\[", "")
         zone = F.regexp_replace(F.get(t, 4), r"\]$", "")
@@ -93,8 +103,7 @@ def parse_edge(lines: DataFrame, line: str = "line") -> DataFrame:
         ("referrer", lambda t: _unquote(F.get(t, 10))),
         ("agent", lambda t: _agent(t, 11)),
     ]
-    parsed = _parsed(lines, line, fields).where(F.col("_n") >= EDGE_MIN_TOKENS).drop("_n")
-    return parsed.withColumn("valid", _valid(F.col("ts"), F.col("status")))
+    return _finish(_parsed(lines, line, fields), EDGE_MIN_TOKENS, keep_short)
 
 
 def filter_pages(hits: DataFrame, pages, keep: bool = False, url: str = "url") -> DataFrame:

@@ -163,31 +163,30 @@ def visitor_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def weblog_audit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per log kind and file day: lines read, parsed, valid, repeated lines and
-    distinct visitors."""
-    lines = load(spark, root, "weblog_lines")
-    kind = F.when(F.col("source_file").startswith("tracker/"), "tracker") \
-            .when(F.col("source_file").startswith("edge/"), "edge")
+    distinct visitors.
+
+    Every line is parsed in place (short lines flagged, not dropped), so one
+    aggregation per (file, line) counts copies and a second one per (kind,
+    day) sums them; no join is needed.
+    """
     day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})(\.log)?$", 1))
-    parsed = _both_kinds(spark, root).select(
-        "source_file", "line_no", F.lit(True).alias("parsed"), "valid", "visitor")
-    # A line and its copies parse alike, so one row per (file, line) with the
-    # number of copies carries everything the counts need.
-    per_line = lines.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("copies"))
-    flags = parsed.dropDuplicates(["source_file", "line_no"])
-    joined = per_line.join(flags, ["source_file", "line_no"], "left")
-    return (joined.select(kind.alias("kind"), day.alias("file_day"), "copies",
-                          F.coalesce("parsed", F.lit(False)).alias("parsed"),
-                          F.coalesce("valid", F.lit(False)).alias("valid"), "visitor")
-            .where(F.col("kind").isNotNull())
-            .groupBy("kind", "file_day")
-            .agg(F.sum("copies").alias("lines_read"),
-                 F.sum(F.when(F.col("parsed"), F.col("copies")).otherwise(0)).alias("parsed"),
-                 F.sum(F.when(F.col("valid"), F.col("copies")).otherwise(0)).alias("valid"),
-                 F.sum(F.col("copies") - 1).alias("repeated"),
-                 F.count_distinct(F.when(F.col("valid"), F.col("visitor"))).alias("visitors"))
-            .select("kind", "file_day", F.col("lines_read").cast("long"),
-                    F.col("parsed").cast("long"), F.col("valid").cast("long"),
-                    F.col("repeated").cast("long"), "visitors"))
+    tracker = accesslog.parse_tracker(_lines(spark, root, "tracker/"), keep_short=True).select(
+        F.lit("tracker").alias("kind"), "source_file", "line_no", "parsed", "valid",
+        F.col("guid").alias("visitor"))
+    edge = accesslog.parse_edge(_lines(spark, root, "edge/"), keep_short=True).select(
+        F.lit("edge").alias("kind"), "source_file", "line_no", "parsed", "valid",
+        F.col("ip").alias("visitor"))
+    # copies of a line are whole copies, so their flags agree
+    per_line = (tracker.unionByName(edge)
+                .groupBy("kind", "source_file", "line_no")
+                .agg(F.count(F.lit(1)).alias("copies"), F.max("parsed").alias("parsed"),
+                     F.max("valid").alias("valid"), F.max("visitor").alias("visitor")))
+    return (per_line.groupBy("kind", day.alias("file_day"))
+            .agg(F.sum("copies").cast("long").alias("lines_read"),
+                 F.sum(F.when(F.col("parsed"), F.col("copies")).otherwise(0)).cast("long").alias("parsed"),
+                 F.sum(F.when(F.col("valid"), F.col("copies")).otherwise(0)).cast("long").alias("valid"),
+                 F.sum(F.col("copies") - 1).cast("long").alias("repeated"),
+                 F.count_distinct(F.when(F.col("valid"), F.col("visitor"))).alias("visitors")))
 
 
 def weblog_ip_locate(spark: SparkSession, root: str) -> DataFrame:
