@@ -282,3 +282,50 @@ def click_late_routing(spark: SparkSession, root: str, size_ms: int = 3_600_000,
     io.run_once(stream.writeStream.foreachBatch(route), f"{out}/checkpoint")
     return io.read_summed(spark, f"{out}/routed", ["route", "channel_id", "window_start", "window_end"],
                           ["messages", "clicks"])
+
+
+_MAX_STATE = "max_stay_ms long, max_goods_id long"
+_MAX_OUT = ("user_id long, event_ts timestamp, message string, stay_ms long, "
+            "max_stay_ms long, max_goods_id long")
+
+
+def click_running_max_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Each click with its user's longest stay so far, kept as per-user state
+    across micro-batches (``applyInPandasWithState``).  Rows of a batch are
+    taken in event-time order; on input that arrives in event-time order per
+    user the result equals the batch job."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    def running_max(key, batches, state):
+        # carry the user's longest stay (and its goods) through this batch's
+        # rows in (event time, message) order; defined here so it ships with
+        # the task by value
+        import pandas as pd
+
+        best, goods = state.get if state.exists else (None, None)
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames).sort_values(["event_ts", "message"], kind="mergesort")
+        out_max, out_goods = [], []
+        for stay, g in zip(pdf["stay_ms"].tolist(), pdf["goods_id"].tolist()):
+            if best is None or stay > best:
+                best, goods = stay, g
+            out_max.append(best)
+            out_goods.append(goods)
+        state.update((int(best), None if goods is None or pd.isna(goods) else int(goods)))
+        yield pdf.assign(max_stay_ms=out_max, max_goods_id=out_goods)[
+            ["user_id", "event_ts", "message", "stay_ms", "max_stay_ms", "max_goods_id"]]
+
+    out = io.job_folder(spark, "click_running_max_stream", out_dir)
+    rows = (click_stream(spark, root, max_files)
+            .where(F.col("user_id").isNotNull() & F.col("entry_time").isNotNull()
+                   & F.col("leave_time").isNotNull())
+            .withColumn("stay_ms", F.unix_millis("leave_time") - F.unix_millis("entry_time"))
+            .select("user_id", "event_ts", "message", "stay_ms", "goods_id"))
+    result = rows.groupBy("user_id").applyInPandasWithState(
+        running_max, _MAX_OUT, _MAX_STATE, "append", GroupStateTimeout.NoTimeout)
+    io.run_once(result.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows"),
+                f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows")

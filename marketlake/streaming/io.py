@@ -105,3 +105,20 @@ def cumulative(df: DataFrame, key: list[str], order: str, value: str, out: str)
     """Running total of ``value`` per key in ``order``."""
     w = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(out, F.sum(value).over(w).cast("long"))
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
+    """A message topic as a stream of (key, value, ts) text rows; offsets are
+    kept in the query's checkpoint, so a restart resumes where it stopped.
+    Needs the Kafka connector on the class path."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting).load()
+            .selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value",
+                        "timestamp AS ts"))
+
+
+def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish a stream of (key, value) text rows to a topic."""
+    return (messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+            .writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("topic", topic).option("checkpointLocation", checkpoint).start())

@@ -14,6 +14,7 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
+         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     conf = s.sparkContext.getConf().get("spark.checkpoint.dir", None)

@@ -208,3 +208,26 @@ def test_masking_and_kinds(spark):
                                    ("13812345678\n",), ("hello",)], "v string")
     assert [r.k for r in kinds.select(identifier_kind(F.col("v")).alias("k")).collect()] == [
         "mobile", "email", "qq", "id_card", None, None]
+
+
+def test_scale_features(spark):
+    from marketlake.operators.features import scale_features
+    df = spark.createDataFrame([(1.0, -2.0), (3.0, 4.0), (5.0, 0.0)], "a double, b double")
+    mm = [list(r.scaled) for r in scale_features(df, ["a", "b"], "minmax").collect()]
+    assert mm == [[0.0, 0.0], [0.5, 1.0], [1.0, 2.0 / 6.0]]
+    l1 = [list(r.scaled) for r in scale_features(df, ["a", "b"], "l1").collect()]
+    assert l1[0] == [1.0 / 3.0, -2.0 / 3.0]
+    linf = [list(r.scaled) for r in scale_features(df, ["a", "b"], "linf").collect()]
+    assert linf[1] == [0.75, 1.0]
+
+
+def test_catalog_tables(spark, tmp_out):
+    from marketlake.sources.catalog import load_catalog_table, read_catalog_table
+    name = "marketlake_test_" + str(abs(hash(tmp_out)))
+    df = spark.createDataFrame([(1, "a")], "id long, v string")
+    try:
+        load_catalog_table(df, name, "overwrite")
+        load_catalog_table(df, name, "append")
+        assert read_catalog_table(spark, name).count() == 2
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

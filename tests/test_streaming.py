@@ -147,3 +147,11 @@ def test_leaderboard_matches_batch(spark, sf001, tmp_out):
         for rank, (s, c) in enumerate(sorted(cats, key=lambda x: (-x[0], x[1]))[:3], start=1):
             want.add((d, rank, c, s, total))
     assert {(r.day, r.rank, r.cat1, r.sales, r.day_total) for r in got.collect()} == want
+
+
+def test_running_max_state_equals_batch(spark, sf001, tmp_out):
+    root = f"{tmp_out}/root"
+    split_table(spark, sf001, root, "click_messages", 3)
+    got = click_streams.click_running_max_stream(spark, root, out_dir=f"{tmp_out}/job", max_files=1)
+    want = click_batch.click_running_max(spark, sf001)
+    assert same(got.select(*want.columns), want)
