@@ -329,3 +329,48 @@ def click_running_max_stream(spark: SparkSession, root: str, out_dir: str | None
     io.run_once(result.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows"),
                 f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/rows")
+
+
+_COUNT_STATE = "groups long, pending string"
+_COUNT_OUT = "user_id long, group_no long, clicks long, first_ts timestamp, last_ts timestamp"
+
+
+def click_count_windows_stream(spark: SparkSession, root: str, size: int = 5,
+                               out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per user, clicks of each consecutive group of ``size`` messages, kept
+    across micro-batches with ``applyInPandasWithState``: the state holds the
+    number of groups emitted and the rows of the incomplete group, which is
+    never emitted.  On input that arrives in event-time order per user the
+    result equals the batch job."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    def groups_of(key, batches, state):
+        # defined here so it ships with the task by value
+        import json
+
+        import pandas as pd
+
+        done, pending = (state.get[0], json.loads(state.get[1])) if state.exists else (0, [])
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames).sort_values(["event_ts", "message", "count"], kind="mergesort")
+        rows = pending + [[int(c), int(t.value // 1000)] for c, t in zip(pdf["count"], pdf["event_ts"])]
+        out = []
+        while len(rows) >= size:
+            chunk, rows = rows[:size], rows[size:]
+            done += 1
+            out.append((int(key[0]), done, sum(c for c, _ in chunk),
+                        pd.Timestamp(chunk[0][1], unit="us"), pd.Timestamp(chunk[-1][1], unit="us")))
+        state.update((done, json.dumps(rows)))
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "group_no", "clicks", "first_ts", "last_ts"])
+
+    out = io.job_folder(spark, "click_count_windows_stream", out_dir)
+    rows = click_stream(spark, root, max_files).where(F.col("user_id").isNotNull()) \
+        .select("user_id", "event_ts", "message", "count")
+    result = rows.groupBy("user_id").applyInPandasWithState(
+        groups_of, _COUNT_OUT, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    io.run_once(result.writeStream.outputMode("append").format("parquet").option("path", f"{out}/groups"),
+                f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/groups")

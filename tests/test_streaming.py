@@ -155,3 +155,11 @@ def test_running_max_state_equals_batch(spark, sf001, tmp_out):
     got = click_streams.click_running_max_stream(spark, root, out_dir=f"{tmp_out}/job", max_files=1)
     want = click_batch.click_running_max(spark, sf001)
     assert same(got.select(*want.columns), want)
+
+
+def test_count_window_state_equals_batch(spark, sf001, tmp_out):
+    root = f"{tmp_out}/root"
+    split_table(spark, sf001, root, "click_messages", 4)
+    got = click_streams.click_count_windows_stream(spark, root, out_dir=f"{tmp_out}/job", max_files=1)
+    want = click_batch.click_count_windows(spark, sf001)
+    assert same(got.select(*want.columns), want)
