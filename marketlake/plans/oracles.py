@@ -11,13 +11,20 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Jobs whose rows must equal another job's rows use that job's SQL.
+SAME_ROWS_AS = {
+    "page_views_skewed": "page_views",
+    "click_running_max_stream": "click_running_max",
+    "click_count_windows_stream": "click_count_windows",
+}
+
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted([p.stem for p in _HERE.glob("*.sql")] + list(SAME_ROWS_AS))
 
 
 def sql_for(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return (_HERE / f"{SAME_ROWS_AS.get(name, name)}.sql").read_text()
 
 
 def all_sql() -> dict[str, str]:
