@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import identifier_flags, identifier_kind, mask_id, mask_name
 from marketlake.functions.times import local_date, parse_local
 from marketlake.operators import keyed, rules
+from marketlake.sources.files import export_delimited
 from marketlake.sources.tables import load
 from marketlake.workspace import new_folder
 
@@ -304,9 +305,9 @@ def audience_export(spark: SparkSession, root: str, tag_ids=None, out_dir: str |
     rows = aud.join(m, "member_id").select(
         "member_id", mask_name(F.col("username")).alias("name"),
         mask_id(F.col("mobile")).alias("mobile"), mask_id(F.col("email")).alias("email"))
-    rows.select(*[F.col(c).alias(h) for c, h in EXPORT_HEADERS]) \
-        .write.mode("overwrite").option("header", True).option("quoteAll", False).csv(out)
-    back = spark.read.option("header", True).schema(
+    export_delimited(rows, out, dict(EXPORT_HEADERS))
+    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).schema(
         "member_id long, name string, mobile string, email string").csv(out)
     return back.select(F.col("member_id"), F.coalesce("name", F.lit("")).alias("name"),
                        F.coalesce("mobile", F.lit("")).alias("mobile"),

@@ -57,7 +57,8 @@ def write_partition(df: DataFrame, path: str, column: str = "dt") -> None:
 def export_delimited(df: DataFrame, path: str, headers: dict[str, str], sep: str = ",") -> None:
     """Delimited text with display headers (columns renamed in order)."""
     df.select(*[F.col(c).alias(h) for c, h in headers.items()]) \
-      .write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+      .write.mode("overwrite").option("header", True).option("sep", sep) \
+      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_routed(df: DataFrame, path: str, route: str = "route") -> None:
