@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import local_date, local_text
 from marketlake.operators import clicks as decode
-from marketlake.operators import keyed, sequences
+from marketlake.operators import keyed, sequences, sessions
 from marketlake.sources.tables import load
 from marketlake.workspace import new_folder
 
@@ -143,17 +143,26 @@ def click_window_contents(spark: SparkSession, root: str, size: str = "1 hour")
                     F.col("w.end").alias("window_end"), "event_times"))
 
 
-def click_session_totals(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
-    """Per user, clicks per burst of activity closed by ``gap`` of silence.
+def click_session_totals(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Per user, clicks per burst of activity closed by ``gap_minutes`` of
+    silence; a row exactly that long after the previous one still joins.
 
-    A session window ends ``gap`` after its last row; a row exactly ``gap``
-    after the previous one still joins the session.
+    Sessions are numbered per (user, day slice) and stitched across slices
+    (see :func:`marketlake.operators.sessions.page_views_sliced`), so the
+    busiest member is never one task; a session ends ``gap`` after its last
+    row.  A streaming job would use ``session_window`` for the same rows.
     """
-    rows = clicks(spark, root).where(F.col("user_id").isNotNull())
-    return (rows.groupBy("user_id", F.session_window("event_ts", gap).alias("s"))
-            .agg(F.sum("count").cast("long").alias("clicks"), F.count(F.lit(1)).alias("messages"))
-            .select("user_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "clicks", "messages"))
+    gap_ms = gap_minutes * 60_000
+    rows = clicks(spark, root).where(F.col("user_id").isNotNull()) \
+        .select("user_id", "event_ts", "message", "count")
+    numbered = sessions.page_views_sliced(rows, user="user_id", ts="event_ts", order=("message", "count"),
+                                          dedup=(), gap_ms=gap_ms, slice_ms=sequences.DAY_MS)
+    return (numbered.groupBy("user_id", "session_no")
+            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("_last"),
+                 F.sum("count").cast("long").alias("clicks"), F.count(F.lit(1)).alias("messages"))
+            .select("user_id", "session_start",
+                    (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+                    "clicks", "messages"))
 
 
 def click_running_max(spark: SparkSession, root: str) -> DataFrame:

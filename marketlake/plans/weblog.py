@@ -55,9 +55,13 @@ def weblog_page_filter(spark: SparkSession, root: str, pages=None,
                                   keep=keep).select(*HIT_COLUMNS)
 
 
-def page_views(spark: SparkSession, root: str) -> DataFrame:
-    """Tracker hits sessionized per guid (30-minute gap, inclusive)."""
-    views = sessions.page_views(weblog_page_filter(spark, root))
+def page_views(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> DataFrame:
+    """Tracker hits sessionized per guid (30-minute gap, inclusive).
+
+    One client makes a large share of all lines, so the work is split by
+    (guid, hour slice); the rows equal the one-window-per-guid definition.
+    """
+    views = sessions.page_views_sliced(weblog_page_filter(spark, root), slice_ms=slice_ms)
     return views.select(*VIEW_COLUMNS)
 
 
@@ -68,9 +72,10 @@ def page_views_skewed(spark: SparkSession, root: str, slice_ms: int = 3_600_000)
     return views.select(*VIEW_COLUMNS)
 
 
-def visits(spark: SparkSession, root: str) -> DataFrame:
-    """One row per tracker session."""
-    return sessions.visits(sessions.page_views(weblog_page_filter(spark, root)))
+def visits(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> DataFrame:
+    """One row per tracker session (sessions computed per guid and hour
+    slice, then summarized with partial aggregation)."""
+    return sessions.visits(page_views(spark, root, slice_ms))
 
 
 def weblog_visits_daily(spark: SparkSession, root: str, out_dir: str | None = None,

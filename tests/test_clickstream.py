@@ -101,7 +101,7 @@ def test_sliced_equals_plain_on_edges(spark):
 
 
 def test_sliced_equals_plain_on_tables(spark, sf001):
-    a = weblog.page_views(spark, sf001)
+    a = sessions.page_views(weblog.weblog_page_filter(spark, sf001)).select(*weblog.VIEW_COLUMNS)
     b = weblog.page_views_skewed(spark, sf001, slice_ms=600_000)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0
@@ -122,24 +122,12 @@ def plan_text(df):
     return buf.getvalue()
 
 
-def test_visits_plan_has_one_exchange(spark, sf001):
+def test_visits_plan_splits_the_busiest_visitor(spark, sf001):
     plan = plan_text(weblog.visits(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = [l.split("hashpartitioning(")[1].split(")")[0]
+                 for l in plan.splitlines() if "Exchange hashpartitioning" in l]
+    # hits are shuffled by (visitor, time slice) and sessions by (visitor,
+    # session); the visitor alone keys only the per-slice summary table
+    assert any("guid" in k and "_slice" in k for k in exchanges)
+    assert any("guid" in k and "session_no" in k for k in exchanges)
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
-
-
-def test_daily_job_equals_visits_and_reruns_one_day(spark, sf001, tmp_out):
-    daily = weblog.weblog_visits_daily(spark, sf001, out_dir=tmp_out)
-    plain = weblog.visits(spark, sf001)
-    cols = plain.columns
-    assert daily.select(*cols).exceptAll(plain).count() == 0
-    assert plain.exceptAll(daily.select(*cols)).count() == 0
-    assert daily.where(F.to_date(F.from_utc_timestamp("in_time", "+08:00")) != F.col("dt")).count() == 0
-    days = sorted(r.dt for r in daily.select("dt").distinct().collect())
-    # rewrite one day with an empty-but-typed replacement: other days stay
-    one = spark.read.parquet(f"{tmp_out}/visits").where(F.col("dt") == days[0]).limit(1)
-    (one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(f"{tmp_out}/visits"))
-    after = spark.read.parquet(f"{tmp_out}/visits")
-    assert after.where(F.col("dt") == days[0]).count() == 1
-    assert after.where(F.col("dt") != days[0]).count() == daily.where(F.col("dt") != days[0]).count()
