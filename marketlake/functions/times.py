@@ -7,6 +7,8 @@ result is the same whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,20 +57,45 @@ def local_hour_start(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Colu
     return F.timestamp_seconds(secs)
 
 
+_FIELD = re.compile(r"yyyy|MM|dd|HH|mm|ss")
+
+
 def local_text(ts: Column, fmt: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
-    """Format the local wall clock of ``ts`` with a Spark datetime pattern.
+    """Render the local wall clock of ``ts`` with a pattern of yyyy, MM, dd,
+    HH, mm, ss and literal characters.
 
-    The instant is shifted by the offset and rendered as UTC wall time via a
-    timestamp_ntz value, which carries no zone.
+    The text is assembled from the local date's parts and the seconds of the
+    day, so no session time zone (and no daylight-saving gap in it) can
+    shift the result.
     """
     secs = local_seconds(ts, offset_hours)
     day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
-    ntz = F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.pmod(F.floor(secs / 3600), 24).cast("int"),
-        F.pmod(F.floor(secs / 60), 60).cast("int"),
-        F.pmod(secs, 60).cast("int"))
-    return F.date_format(ntz, fmt)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    fields = {
+        "yyyy": F.lpad(F.year(day).cast("string"), 4, "0"),
+        "MM": two(F.month(day)),
+        "dd": two(F.dayofmonth(day)),
+        "HH": two(F.pmod(F.floor(secs / 3600), 24)),
+        "mm": two(F.pmod(F.floor(secs / 60), 60)),
+        "ss": two(F.pmod(secs, 60)),
+    }
+    pieces, pos = [], 0
+    for m in _FIELD.finditer(fmt):
+        if m.start() > pos:
+            pieces.append(F.lit(fmt[pos:m.start()]))
+        pieces.append(fields[m.group(0)])
+        pos = m.end()
+    if pos < len(fmt):
+        pieces.append(F.lit(fmt[pos:]))
+    return F.when(ts.isNotNull(), F.concat(*pieces))
+
+
+def date_key(d: Column) -> Column:
+    """A date as the number yyyyMMdd (no time zone involved)."""
+    return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
 
 def local_date_to_start(d: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:

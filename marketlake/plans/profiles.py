@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import identifier_flags, identifier_kind, mask_id, mask_name
-from marketlake.functions.times import local_date, parse_local
+from marketlake.functions.times import date_key, local_date, parse_local
 from marketlake.operators import keyed, rules
 from marketlake.sources.files import export_delimited
 from marketlake.sources.tables import load
@@ -76,8 +76,8 @@ def member_birth_tags(spark: SparkSession, root: str) -> DataFrame:
     year end) per member."""
     tags = _tags(spark, root)
     m = load(spark, root, "members").select(F.col("id").alias("member_id"), "birthday")
-    m = m.withColumn("_ymd", F.date_format("birthday", "yyyyMMdd").cast("long")) \
-         .withColumn("_md", F.date_format("birthday", "MMdd").cast("long"))
+    m = m.withColumn("_ymd", date_key(F.col("birthday")).cast("long")) \
+         .withColumn("_md", (F.month("birthday") * 100 + F.dayofmonth("birthday")).cast("long"))
     dec = rules.range_rule_join(m, ["member_id"], "_ymd", rules.range_rules(tags, BIRTH_DECADE_TAG),
                                 bucket=10000, out="decade_tag_id")
     zod = rules.range_rule_join(dec, ["member_id"], "_md", rules.range_rules(tags, ZODIAC_TAG),
