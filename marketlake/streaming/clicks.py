@@ -265,7 +265,7 @@ def click_late_routing(spark: SparkSession, root: str, size_ms: int = 3_600_000,
     stream = io.stream_folder(spark, f"{out}/input", schema)
 
     def route(df: DataFrame, batch_id: int) -> None:
-        marks = io._read_log(spark, f"{out}/marks", "max_ms long, batch_id int")
+        marks = io.read_log(spark, f"{out}/marks", "max_ms long, batch_id int")
         prev = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).scalar()
         ev = F.unix_millis("event_ts")
         w_end = (F.floor(ev / size_ms) + 1) * size_ms

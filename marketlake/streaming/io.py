@@ -58,7 +58,9 @@ def run_once(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _read_log(spark: SparkSession, path: str, schema: str | None) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str, schema: str | None) -> DataFrame | None:
+    """All batches written under ``path`` so far; an empty frame of
+    ``schema`` before the first batch."""
     try:
         return spark.read.parquet(path)
     except Exception:
@@ -67,7 +69,7 @@ def _read_log(spark: SparkSession, path: str, schema: str | None) -> DataFrame |
 
 def read_latest(spark: SparkSession, path: str, key: list[str], schema: str | None = None) -> DataFrame:
     """Compact an upsert log: per key, the row of the highest batch id."""
-    log = _read_log(spark, path, schema)
+    log = read_log(spark, path, schema)
     if "batch_id" not in log.columns:
         return log
     cols = [c for c in log.columns if c not in key and c != "batch_id"]
@@ -78,7 +80,7 @@ def read_latest(spark: SparkSession, path: str, key: list[str], schema: str | No
 def read_summed(spark: SparkSession, path: str, key: list[str], counters: list[str],
                 schema: str | None = None) -> DataFrame:
     """Compact a delta log: per key, the sum of all batches' deltas."""
-    log = _read_log(spark, path, schema)
+    log = read_log(spark, path, schema)
     return log.groupBy(*key).agg(*[F.sum(c).cast("long").alias(c) for c in counters])
 
 
