@@ -244,25 +244,24 @@ def click_split_by_network(spark: SparkSession, root: str, out_dir: str | None =
         "route", "user_id", "channel_id", "event_ts", "network", "message")
 
 
-def click_late_routing(spark: SparkSession, root: str, size_ms: int = 3_600_000,
-                       delay_ms: int = 600_000, lateness_ms: int = 1_800_000, batches: int = 8,
-                       out_dir: str | None = None) -> DataFrame:
+def click_late_routing(spark: SparkSession, source: str, size_ms: int = 3_600_000,
+                       delay_ms: int = 600_000, lateness_ms: int = 1_800_000,
+                       out_dir: str | None = None, max_files: int = 1) -> DataFrame:
     """Windowed click counts with an allowed lateness and a side output.
 
-    The topic is replayed in arrival order as ``batches`` micro-batches.
-    Before each batch the watermark is the largest event time seen in earlier
-    batches minus ``delay_ms``.  A row whose window ended at least
-    ``lateness_ms`` before the watermark is routed to the late output;
-    other rows update their window.  The high-water mark of each batch is
-    saved under its batch id, so a replay recomputes the same split.
+    ``source`` is a folder that click envelopes arrive in as files (the same
+    columns as the click table); each micro-batch takes ``max_files`` files
+    in arrival order.  Before each batch the watermark is the largest event
+    time of earlier batches minus ``delay_ms``.  A row whose window ended at
+    least ``lateness_ms`` before the watermark goes to the late output; other
+    rows update their window.  Each batch saves its high-water mark under its
+    batch id, so a replayed batch recomputes the same split.
     Returns (route, channel_id, window_start, window_end, messages, clicks).
     """
     out = io.job_folder(spark, "click_late_routing", out_dir)
-    rows = batch.clicks(spark, root).where(F.col("channel_id").isNotNull()) \
-        .withColumn("_arrival", F.monotonically_increasing_id())
-    io.arrival_chunks(rows, ["_arrival"], batches, f"{out}/input")
-    schema = spark.read.parquet(f"{out}/input").schema
-    stream = io.stream_folder(spark, f"{out}/input", schema)
+    env = io.stream_folder(spark, source, "count long, ts_ms long, message string", max_files)
+    rows, _ = decode.unwrap(env, dedup=False)
+    rows = rows.dropDuplicates(["count", "event_ts", "message"]).where(F.col("channel_id").isNotNull())
 
     def route(df: DataFrame, batch_id: int) -> None:
         marks = io.read_log(spark, f"{out}/marks", "max_ms long, batch_id int")
@@ -279,9 +278,11 @@ def click_late_routing(spark: SparkSession, root: str, size_ms: int = 3_600_000,
         df.agg(F.max(F.unix_millis("event_ts")).alias("max_ms")) \
           .write.mode("overwrite").parquet(f"{out}/marks/batch_id={batch_id}")
 
-    io.run_once(stream.writeStream.foreachBatch(route), f"{out}/checkpoint")
+    io.run_once(rows.writeStream.foreachBatch(route), f"{out}/checkpoint")
     return io.read_summed(spark, f"{out}/routed", ["route", "channel_id", "window_start", "window_end"],
-                          ["messages", "clicks"])
+                          ["messages", "clicks"],
+                          "route string, channel_id long, window_start timestamp, window_end timestamp, "
+                          "messages long, clicks long, batch_id int")
 
 
 _MAX_STATE = "max_stay_ms long, max_goods_id long"

@@ -35,6 +35,8 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 def stream_folder(spark: SparkSession, path: str, schema,
                   max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Files arriving in ``path`` as a stream, ``max_files_per_trigger`` per
+    micro-batch in arrival order."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -84,21 +86,6 @@ def read_summed(spark: SparkSession, path: str, key: list[str], counters: list[s
     return log.groupBy(*key).agg(*[F.sum(c).cast("long").alias(c) for c in counters])
 
 
-def arrival_chunks(df: DataFrame, order: list[str], chunks: int, folder: str) -> str:
-    """Write ``df`` as ``chunks`` files in ``order`` (arrival order), one
-    folder per chunk, so a file stream with ``maxFilesPerTrigger=1`` replays
-    them as that many micro-batches.  Returns the folder."""
-    from marketlake.operators.keyed import global_ordinal
-    numbered = global_ordinal(df, order, "_pos")
-    total = numbered.count()
-    size = max(1, -(-total // chunks))
-    for i in range(chunks):
-        part = numbered.where((F.col("_pos") > i * size) & (F.col("_pos") <= (i + 1) * size)) \
-                       .drop("_pos")
-        part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part={i:05d}")
-    return folder
-
-
 def job_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, job)
 

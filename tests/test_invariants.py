@@ -1,5 +1,6 @@
 """Jobs whose results SQL cannot state exactly, checked by their laws."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.geo import GEOHASH_ALPHABET
@@ -46,7 +47,14 @@ def test_uv_approx_within_bound(spark, sf001):
 
 
 def test_late_routing_conserves_rows(spark, sf001, tmp_out):
-    routed = click_streams.click_late_routing(spark, sf001, out_dir=tmp_out)
+    # the click table arriving as four files in time order, with every row
+    # whose ts_ms is a multiple of 7 arriving three days late
+    env = spark.read.parquet(f"{sf001}/click_messages.parquet")
+    arrival = F.col("ts_ms") + F.when(F.col("ts_ms") % 7 == 0, F.lit(3 * 86_400_000)).otherwise(F.lit(0))
+    ranked = env.withColumn("_k", F.ntile(4).over(Window.orderBy(arrival, "message")))
+    for i in range(1, 5):
+        ranked.where(F.col("_k") == i).drop("_k").coalesce(1).write.mode("append").parquet(f"{tmp_out}/arrivals")
+    routed = click_streams.click_late_routing(spark, f"{tmp_out}/arrivals", out_dir=f"{tmp_out}/job")
     total = clicks.clicks(spark, sf001).where("channel_id is not null").count()
     assert routed.agg(F.sum("messages")).first()[0] == total
-    assert {r.route for r in routed.select("route").distinct().collect()} <= {"window", "late"}
+    assert {r.route for r in routed.select("route").distinct().collect()} == {"window", "late"}
