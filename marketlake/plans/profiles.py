@@ -232,14 +232,19 @@ def profile_merge(spark: SparkSession, root: str, replace_siblings: bool = False
     return spark.read.parquet(out)
 
 
-def _profile_rows(spark: SparkSession, root: str) -> DataFrame:
-    return profile(spark, root).select("member_id", F.explode("tags").alias("tag_id"))
+def _profile_rows(spark: SparkSession, root: str, profile_path: str | None = None) -> DataFrame:
+    """(member_id, tag_id) rows of the profile: read from a stored snapshot
+    (as written by profile_merge) when ``profile_path`` is given, else built
+    from the tables."""
+    prof = spark.read.parquet(profile_path) if profile_path else profile(spark, root)
+    return prof.select("member_id", F.explode("tags").alias("tag_id"))
 
 
-def tag_coverage(spark: SparkSession, root: str, samples: int = 5) -> DataFrame:
+def tag_coverage(spark: SparkSession, root: str, samples: int = 5,
+                 profile_path: str | None = None) -> DataFrame:
     """Per tag value: members carrying it, their share of all members, and
     the masked names of the first members by id."""
-    rows = _profile_rows(spark, root)
+    rows = _profile_rows(spark, root, profile_path)
     members = load(spark, root, "members")
     total = members.agg(F.count_distinct("id")).scalar()
     per = rows.groupBy("tag_id").agg(F.count_distinct("member_id").alias("users"))
@@ -253,34 +258,37 @@ def tag_coverage(spark: SparkSession, root: str, samples: int = 5) -> DataFrame:
                     F.transform("_s", lambda s: s["m"]).alias("samples")))
 
 
-def user_portraits(spark: SparkSession, root: str) -> DataFrame:
+def user_portraits(spark: SparkSession, root: str, profile_path: str | None = None) -> DataFrame:
     """Each member's value tags with their tag, group and root-to-value path."""
     paths = rules.broadcast_if_small(rules.tag_paths(_tags(spark, root)))
-    rows = _profile_rows(spark, root).withColumnRenamed("tag_id", "value_tag_id")
+    rows = _profile_rows(spark, root, profile_path).withColumnRenamed("tag_id", "value_tag_id")
     return (rows.join(paths.select(F.col("id").alias("value_tag_id"), "tag_id", "group_id", "path"),
                       "value_tag_id", "left")
             .select("member_id", "value_tag_id", "tag_id", "group_id", "path"))
 
 
-def _audience_matches(spark: SparkSession, root: str, chosen: list[int]) -> DataFrame:
+def _audience_matches(spark: SparkSession, root: str, chosen: list[int],
+                      profile_path: str | None = None) -> DataFrame:
     down = rules.broadcast_if_small(rules.descendants(_tags(spark, root), chosen))
-    return _profile_rows(spark, root).join(down.withColumnRenamed("id", "tag_id"), "tag_id") \
+    return _profile_rows(spark, root, profile_path).join(down.withColumnRenamed("id", "tag_id"), "tag_id") \
         .select("member_id", "chosen")
 
 
-def audience_search(spark: SparkSession, root: str, tag_ids=None) -> DataFrame:
+def audience_search(spark: SparkSession, root: str, tag_ids=None,
+                    profile_path: str | None = None) -> DataFrame:
     """Members having any chosen tag (a parent stands for its descendants)."""
     chosen = list(DEFAULT_AUDIENCE if tag_ids is None else tag_ids)
-    return (_audience_matches(spark, root, chosen).groupBy("member_id")
+    return (_audience_matches(spark, root, chosen, profile_path).groupBy("member_id")
             .agg(F.array_sort(F.collect_set("chosen")).alias("matched")))
 
 
-def audience_match_all(spark: SparkSession, root: str, tag_ids=None) -> DataFrame:
+def audience_match_all(spark: SparkSession, root: str, tag_ids=None,
+                       profile_path: str | None = None) -> DataFrame:
     """Members satisfying every chosen tag; an empty list matches nobody."""
     chosen = list(DEFAULT_AUDIENCE if tag_ids is None else tag_ids)
     if not chosen:
         return spark.createDataFrame([], "member_id long")
-    return (_audience_matches(spark, root, chosen).groupBy("member_id")
+    return (_audience_matches(spark, root, chosen, profile_path).groupBy("member_id")
             .agg(F.count_distinct("chosen").alias("_k"))
             .where(F.col("_k") == len(set(chosen))).select("member_id"))
 
@@ -314,7 +322,8 @@ def audience_export(spark: SparkSession, root: str, tag_ids=None, out_dir: str |
                        F.coalesce("email", F.lit("")).alias("email"))
 
 
-def composite_segments(spark: SparkSession, root: str, segments=None) -> DataFrame:
+def composite_segments(spark: SparkSession, root: str, segments=None,
+                       profile_path: str | None = None) -> DataFrame:
     """Members in segments given as ordered (tag, op) rows where 'or' binds
     tighter than 'and': a member needs a tag from every or-group."""
     segs = DEFAULT_SEGMENTS if segments is None else segments
@@ -327,7 +336,7 @@ def composite_segments(spark: SparkSession, root: str, segments=None) -> DataFra
                 group += 1
     spec = spark.createDataFrame(rows, "segment_id long, grp int, tag_id long")
     need = spec.groupBy("segment_id").agg(F.count_distinct("grp").alias("_need"))
-    hit = _profile_rows(spark, root).join(F.broadcast(spec), "tag_id")
+    hit = _profile_rows(spark, root, profile_path).join(F.broadcast(spec), "tag_id")
     return (hit.groupBy("segment_id", "member_id").agg(F.count_distinct("grp").alias("_got"))
             .join(F.broadcast(need), "segment_id").where(F.col("_got") == F.col("_need"))
             .select("segment_id", "member_id"))

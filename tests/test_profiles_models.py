@@ -138,3 +138,13 @@ def test_shopping_gender_learns_the_label(spark, sf001, tmp_out):
             assert r.tag_id == 151
         else:
             assert r.tag_id is None
+
+
+def test_audiences_read_a_stored_profile(spark, sf001, tmp_out):
+    stored = profiles.profile_merge(spark, sf001, out_dir=f"{tmp_out}/profile")
+    assert stored.count() > 0
+    a = sorted(profiles.audience_search(spark, sf001).collect())
+    b = sorted(profiles.audience_search(spark, sf001, profile_path=f"{tmp_out}/profile").collect())
+    assert a == b
+    c = sorted(profiles.tag_coverage(spark, sf001, profile_path=f"{tmp_out}/profile").collect())
+    assert c == sorted(profiles.tag_coverage(spark, sf001).collect())
