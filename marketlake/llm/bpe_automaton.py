@@ -15,6 +15,7 @@ from them as arcs are first asked for.
 from __future__ import annotations
 
 import functools
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.vocabulary import (
-    BYTE_BPE, ChunkMap, byte_level_parts, load, read_definition, special_pattern)
+    BYTE_BPE, ChunkMap, Memo, byte_level_parts, read_definition, special_pattern, splitter)
 
 _TABLE_LIMIT = 1_000_000
 
@@ -102,7 +103,7 @@ def automaton(definition: str) -> TokenAutomaton:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str) -> ChunkMap:
-    encode, split = automaton(definition).encode, load(definition).pre_tokenizer.pre_tokenize_str
+    encode, split = Memo(automaton(definition).encode, 200_000), splitter(definition)
     specials = byte_level_parts(definition)[2]
     pattern = special_pattern(specials)
 
@@ -112,9 +113,9 @@ def _encoder(definition: str) -> ChunkMap:
             if part in specials:
                 found.append(specials[part])
             else:
-                for word, _ in split(part):
-                    found += encode(word)
-        return np.array(found, "<i4").tobytes()
+                for word in split(part):
+                    found += encode[word]
+        return array("i", found).tobytes()
 
     return ChunkMap(ids)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.vocabulary import (
-    BYTE_BPE, ChunkMap, byte_level_parts, load, read_definition, special_pattern)
+    BYTE_BPE, ChunkMap, byte_level_parts, load, read_definition, special_pattern, splitter)
 
 
 @functools.lru_cache(maxsize=2)
@@ -28,14 +28,13 @@ def whole_tokens(definition: str) -> frozenset[str]:
 
 @functools.lru_cache(maxsize=2)
 def _counter(definition: str, whole: frozenset[str]) -> ChunkMap:
-    tokenizer = load(definition)
-    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    split, merge = splitter(definition), load(definition).model.tokenize
     specials = special_pattern(byte_level_parts(definition)[2])
 
     def count(chunk: str) -> int:
         parts = specials.split(chunk)  # every second part is a special string, one token
         return len(parts) // 2 + sum(1 if word in whole else len(merge(word))
-                                     for part in parts[::2] for word, _ in split(part))
+                                     for part in parts[::2] for word in split(part))
 
     return ChunkMap(count)
 

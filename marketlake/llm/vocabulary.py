@@ -60,6 +60,21 @@ def special_pattern(specials: dict[str, int]) -> re.Pattern:
     return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
 
+def splitter(definition: str):
+    """A function from a chunk to its pre-tokens in the vocabulary's alphabet."""
+    split = load(definition).pre_tokenizer.pre_tokenize_str
+
+    def words(chunk: str) -> list[str]:
+        if chunk.isascii():  # plain words, by far the most common chunks, stay whole
+            if chunk.isalpha():
+                return [chunk]
+            if chunk[:1] == " " and chunk[1:].isalpha():
+                return ["\u0120" + chunk[1:]]
+        return [word for word, _ in split(chunk)]
+
+    return words
+
+
 class Memo(dict):
     """Values of a function by argument; forgets all when full, so memory stays bounded."""
 
