@@ -28,7 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.files import stored
 from marketlake.llm.token_counts import count_tokens
+from marketlake.workspace import new_folder
 
 SLICE_TURNS = 256
 _END = "\n</turn>\n"
@@ -86,8 +88,10 @@ def format_chats(conversations: DataFrame, budget: int = 2048, history: int = 25
              .select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("head", F.concat(F.lit("<turn"), F.coalesce(F.concat(F.lit(" "), role), F.lit("")), F.lit(">\n")))
              .withColumn("body", _escaped(F.col("text"))))
-    turns = count_tokens(turns.withColumn("whole", F.concat("head", "body", F.lit(_END))), "whole", "tokens", tokenizer)
-    turns = _placed(turns).withColumn("window", F.floor(F.col("start") / stride)).select(
+    folder = new_folder(conversations.sparkSession, "chat_windows")
+    turns = stored(count_tokens(turns.withColumn("whole", F.concat("head", "body", F.lit(_END))), "whole", "tokens", tokenizer)
+                   .drop("whole"), f"{folder}/counted")
+    turns = stored(_placed(turns), f"{folder}/placed").withColumn("window", F.floor(F.col("start") / stride)).select(
         "conv_id", "window", "nth", "start", "tokens", "head", "body", (F.col("role") == "assistant").alias("target"),
         ((F.col("nth") == 1) & F.coalesce(F.col("role") == "system", F.lit(False))).alias("system"))
 

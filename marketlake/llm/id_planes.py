@@ -20,6 +20,7 @@ import functools
 import json
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,8 +43,19 @@ def _encoder(definition: str) -> Memo:
     """Ids of a text between spaces, as bytes, by the tokenizers library."""
     if not json.loads(definition)["model"]["end_of_word_suffix"]:
         raise ValueError("not a tokenizer that drops white space")
-    encode = load(definition).encode
-    return Memo(lambda chunk: np.array(encode(chunk, add_special_tokens=False).ids, "<i4").tobytes(), 400_000)
+    tokenizer = load(definition)
+    encode, merge = tokenizer.encode, tokenizer.model.tokenize
+
+    def ids(chunk: str) -> bytes:
+        if chunk.isascii():  # plain words need no normalising or splitting, only the merges
+            if chunk.isalpha():
+                return known[chunk.lower()] if not chunk.islower() else array("i", [t.id for t in merge(chunk)]).tobytes()
+            if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+                return known[chunk[:-1]] + known[chunk[-1]]
+        return array("i", encode(chunk, add_special_tokens=False).ids).tobytes()
+
+    known = Memo(ids, 400_000)
+    return known
 
 
 def encode_text(text: str | None, definition: str) -> bytes:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
+from marketlake.llm.files import stored
 from marketlake.llm.words import mix, shingles, word_hashes
 from marketlake.operators.graph import connected_components
 from marketlake.workspace import new_folder
@@ -102,9 +103,9 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     leaders = (buckets.groupBy("band", "key")
                .agg(F.min("id").alias("first"), F.min(turn)["id"].alias("other"), F.count(F.lit(1)).alias("n"))
                .where("n > 1"))
-    path = new_folder(buckets.sparkSession, "near_duplicates/leaders")
-    leaders.write.parquet(path)  # so that the join below is between plain tables, whose hot keys Spark splits
-    met = buckets.join(buckets.sparkSession.read.parquet(path), ["band", "key"])
+    # written, so that the join is between plain tables, whose hot keys Spark splits
+    leaders = stored(leaders, new_folder(buckets.sparkSession, "near_duplicates/leaders"))
+    met = buckets.join(leaders, ["band", "key"])
     small = (met.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("band", "key")
              .agg(F.collect_list("id").alias("ids"))
              .select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")))
@@ -119,25 +120,21 @@ def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFra
     share a class, and texts without words join nothing else.  Rows without a
     doc_id are left out; rows that repeat one give one row.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text.alias("text"))
-    folder = new_folder(spark, "near_duplicates")
+    folder = new_folder(docs.sparkSession, "near_duplicates")
 
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    signed = stored("signed", docs.select("doc_id", F.md5("text").alias("digest"), _bands("text").alias("keys")))
-    texts = stored("texts", signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")))
-    pairs = stored("pairs", _candidates(texts.select("id", F.posexplode("keys").alias("band", "key"))))
+    signed = stored(docs.select("doc_id", F.md5("text").alias("digest"), _bands("text").alias("keys")), f"{folder}/signed")
+    texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), f"{folder}/texts")
+    pairs = stored(_candidates(texts.select("id", F.posexplode("keys").alias("band", "key"))), f"{folder}/pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    runs = stored("runs", docs.join(wanted, "doc_id", "left_semi").select("doc_id", _runs("text").alias("runs")))
+    runs = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _runs("text").alias("runs")), f"{folder}/runs")
     common = F.size(F.array_intersect("x", "y"))
     links = (pairs.join(runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x")), "a")
              .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y")), "b")
              .where(common >= min_overlap * (F.size("x") + F.size("y") - common)).select("a", "b"))
-    linked = connected_components(texts.select("id"), stored("links", links))
-    classes = stored("classes", texts.select("digest", "id").join(linked, "id").select("digest", F.col("component").alias("class_id")))
+    linked = connected_components(texts.select("id"), stored(links, f"{folder}/links"))
+    classes = stored(texts.select("digest", "id").join(linked, "id")
+                     .select("digest", F.col("component").alias("class_id")), f"{folder}/classes")
     return signed.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

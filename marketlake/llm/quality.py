@@ -68,7 +68,7 @@ def train(x: np.ndarray, y: np.ndarray, factors: int = 8, epochs: int = 30, batc
     """Fits by Adam steps on the logistic loss.  Without rows every score is 0.5."""
     rng, n = np.random.default_rng(seed), x.shape[1]
     rest = x[:, WORD_BUCKETS:] if len(x) else np.zeros((1, n - WORD_BUCKETS))
-    fm = FactorisationMachine(0.0, np.zeros(n), rng.normal(0, 0.01, (n, factors)), rest.mean(0), rest.std(0) + 1e-3)
+    fm = FactorisationMachine(0.0, np.zeros(n), rng.normal(0, 0.01 if len(x) else 0, (n, factors)), rest.mean(0), rest.std(0) + 1e-3)
     x = fm.scaled(x)
     params = [np.zeros(1), fm.weights, fm.factors]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, StringStartsWith)
 
-from marketlake.llm.files import locate
+from marketlake.llm.files import locate, stored
 from marketlake.workspace import new_folder
 
 #: Shorter payloads are always stored, as a reference would save nothing.
@@ -43,15 +43,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     empty, and a null url gives a record without target.  ``date`` is the time of
     capture.
     """
-    spark = pages.sparkSession
     payload = F.coalesce("payload", F.lit(""))
     pages = (pages.select("id", "url", payload.alias("payload"))
              .withColumn("size", F.octet_length("payload")).withColumn("digest", F.sha2("payload", 256)))
     shared = (pages.where(F.col("size") >= MIN_SHARED_BYTES).groupBy("digest")
               .agg(F.min("id").alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
-    path = new_folder(spark, "warc/shared")  # a plain table, so that Spark can split a hot payload in the join
-    shared.select("digest", "original").write.parquet(path)
-    records = pages.join(spark.read.schema("digest string, original long").parquet(path), "digest", "left")
+    # written, so that the join is between plain tables, and Spark can split a hot payload
+    shared = stored(shared.select("digest", "original"), new_folder(pages.sparkSession, "warc/shared"))
+    records = pages.join(shared, "digest", "left")
     revisit = F.coalesce(F.col("original") != F.col("id"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), _line("Content-Length", F.col("size")), F.lit("\r\n"))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("payload")))
@@ -95,7 +94,9 @@ class _Reader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: _Archive) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: _Archive | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # there are no files
+            return
         kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
         schema = pa.schema([(name, kinds[kind]) for name, kind in _COLUMNS.items()])
         system, path = locate(partition.path)
