@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.vocabulary import (
-    BYTE_BPE, ChunkMap, Memo, byte_level_parts, read_definition, special_pattern, splitter)
+    BYTE_BPE, ChunkMap, byte_level_parts, read_definition, special_pattern, splitter)
 
-_TABLE_LIMIT = 1_000_000
+_TABLE_LIMIT = 500_000
 
 
 class TokenAutomaton:
@@ -35,7 +35,7 @@ class TokenAutomaton:
         self.born = dict.fromkeys(vocabulary.values(), -1)  # the gadget that made the label
         self.parts: dict[int, tuple[int, int]] = {}
         self.cut: dict[tuple[int, int], int] = {}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.labels = {s: i for s, i in vocabulary.items() if len(s) == 1}
         for k, (a, b) in enumerate(merges):
             left, right, made = vocabulary[a], vocabulary[b], vocabulary[a + b]
@@ -61,11 +61,13 @@ class TokenAutomaton:
                 time, label = made + 1, self.parts[label][0]
 
     def has_arc(self, state: int, label: int) -> bool:
-        found = self.arcs.get((state, label))
+        """Looks the arc up in the transition table, filling it where it is empty."""
+        key = state << 32 | label
+        found = self.arcs.get(key)
         if found is None:
             if len(self.arcs) >= _TABLE_LIMIT:
                 self.arcs.clear()
-            found = self.arcs[state, label] = self._has_arc(state, label, len(self.parts))
+            found = self.arcs[key] = self._has_arc(state, label, len(self.parts))
         return found
 
     def encode(self, word: str) -> list[int]:
@@ -74,24 +76,27 @@ class TokenAutomaton:
         A prefix has one tokenization only, so a position from which the path
         could not go on is never tried again, and the search stays linear.
         """
+        label_of, known, size = self.labels.get, self.arcs.get, len(word)
         path: list[int] = []
         starts: list[int] = []
         closed: set[int] = set()
-        at, reach = 0, self.longest
-        while at < len(word):
-            for end in range(min(len(word), at + reach), at, -1):
-                label = self.labels.get(word[at:end])
-                if label is not None and end not in closed and (not path or self.has_arc(path[-1], label)):
-                    path.append(label)
-                    starts.append(at)
-                    at, reach = end, self.longest
-                    break
-            else:
-                if not path:
-                    raise ValueError(f"the vocabulary can't spell {word[:50]!r}")
+        at, end, state = 0, min(size, self.longest), -1
+        while at < size:
+            if end > at:
+                label = label_of(word[at:end])
+                if label is None or end in closed or state >= 0 and not (
+                        known(state << 32 | label) or self.has_arc(state, label)):
+                    end -= 1
+                    continue
+                path.append(label)
+                starts.append(at)
+                at, end, state = end, min(size, end + self.longest), label
+            elif path:  # no arc leads on from here
                 closed.add(at)
                 path.pop()
-                at, reach = starts[-1], at - starts.pop() - 1
+                at, end, state = starts.pop(), at - 1, path[-1] if path else -1
+            else:
+                raise ValueError(f"the vocabulary can't spell {word[:50]!r}")
         return path
 
 
@@ -103,7 +108,7 @@ def automaton(definition: str) -> TokenAutomaton:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str) -> ChunkMap:
-    encode, split = Memo(automaton(definition).encode, 200_000), splitter(definition)
+    encode, split = automaton(definition).encode, splitter(definition)
     specials = byte_level_parts(definition)[2]
     pattern = special_pattern(specials)
 
@@ -114,7 +119,7 @@ def _encoder(definition: str) -> ChunkMap:
                 found.append(specials[part])
             else:
                 for word in split(part):
-                    found += encode[word]
+                    found += encode(word)
         return array("i", found).tobytes()
 
     return ChunkMap(ids)

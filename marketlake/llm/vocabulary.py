@@ -96,12 +96,20 @@ class ChunkMap:
 
     A byte-level split pattern always cuts in front of white space that follows
     a visible character, so the tokens of a text are those of its chunks in
-    order.  Chunks that start with a space are kept without it.
+    order.  Chunks that start with a space are kept without it.  The results of a
+    word and of a sign after it add up to that of both, so they must allow "+".
     """
 
     def __init__(self, compute, limit: int = 300_000):
         self.whole = Memo(compute, limit)
-        self.spaced = Memo(lambda c: compute(c if c[:1] == "\n" else " " + c), limit)
+        self.spaced = Memo(self._after_space, limit)
+        self.compute = compute
+
+    def _after_space(self, chunk: str):
+        word = chunk[:-1]
+        if chunk[-1:] in (",", ".") and word.isalpha() and word.isascii():
+            return self.spaced[word] + self.whole[chunk[-1]]
+        return self.compute(chunk if chunk[:1] == "\n" else " " + chunk)
 
     def __call__(self, text: str) -> list:
         if _ADJACENT_SPACES.search(text):
