@@ -43,23 +43,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(selfs))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``id``; ``edges`` has columns ``a`` and ``b``.
-    Returns (id, component).  Raises if the rounds do not converge within
-    ``max_rounds``; a partial result is never returned.
+    Returns (id, component).  Rounds go on until the edges stay the same.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     e = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
             break
         e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     label = e.groupBy("a").agg(F.min("b").alias("mb")) \
              .select(F.col("a").alias("id"), F.least("a", "mb").alias("component"))
     return (vertices.select("id").distinct()

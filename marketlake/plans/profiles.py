@@ -40,8 +40,9 @@ def _tags(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "tag_defs")
 
 
-def _orders(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "shop_orders").dropDuplicates(["order_id"])
+def _orders(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """One row per wanted order; repeats are whole copies, so the filter comes first."""
+    return load(spark, root, "shop_orders").where(wanted).dropDuplicates(["order_id"])
 
 
 def score_at_most(value: Column, bands) -> Column:
@@ -86,7 +87,7 @@ def member_birth_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def finished_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(spark, root).where((F.col("order_status") == 2) & (F.col("finish_time") > 0))
+    return _orders(spark, root, (F.col("order_status") == 2) & (F.col("finish_time") > 0))
 
 
 def purchase_cycle_tags(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
@@ -105,7 +106,7 @@ def purchase_cycle_tags(spark: SparkSession, root: str, as_of: int | None = None
 
 def _codes(spark: SparkSession, root: str) -> DataFrame:
     code = F.lower(F.trim(F.col("payment_code")))
-    return _orders(spark, root).withColumn("payment_code", code).where(F.col("payment_code") != "")
+    return _orders(spark, root, code != "").withColumn("payment_code", code)
 
 
 def payment_preference_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +169,7 @@ def price_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """PSM = d/n + (D/d)/(R/n) + D/R per member over paid orders; 0 when no
     order was discounted.  Sums stay decimal; the score is formed as one
     fraction and divided once in double."""
-    paid = _orders(spark, root).where(F.col("pay_time") > 0) \
+    paid = _orders(spark, root, F.col("pay_time") > 0) \
         .withColumn("_c", F.coalesce("coupon_code_value", F.lit(0).cast("decimal(10,2)")))
     per = paid.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("orders"),

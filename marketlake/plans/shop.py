@@ -9,7 +9,7 @@ a merge of k rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import iso_weekday, local_date, local_text
@@ -17,8 +17,10 @@ from marketlake.operators.keyed import global_ordinal
 from marketlake.sources.tables import load
 
 
-def _orders(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "shop_orders").dropDuplicates(["order_id"])
+def _orders(spark: SparkSession, root: str, wanted: Column | bool = True) -> DataFrame:
+    """One row per wanted order; repeats are whole copies, so the filter comes first."""
+    rows = load(spark, root, "shop_orders")
+    return (rows if wanted is True else rows.where(wanted)).dropDuplicates(["order_id"])
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,7 @@ def orders_key_range(spark: SparkSession, root: str, keys=(), start: str = "2024
     cond = (sn >= start) & (sn < stop)
     if keys:
         cond = cond | sn.isin(list(keys))
-    return _orders(spark, root).where(cond).select(
+    return _orders(spark, root, cond).select(
         "order_id", "order_sn", "member_id", "order_status", "order_amount")
 
 

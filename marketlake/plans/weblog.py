@@ -15,6 +15,7 @@ from marketlake.functions.ip import ip_to_num
 from marketlake.functions.times import local_date
 from marketlake.operators import accesslog, sessions
 from marketlake.operators.ranges import ip_range_join, numbered_ranges
+from marketlake.sources.files import replace_day
 from marketlake.sources.tables import load
 from marketlake.workspace import new_folder
 
@@ -68,8 +69,7 @@ def page_views(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> Dat
 def page_views_skewed(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> DataFrame:
     """The rows of page_views, computed per (guid, hour slice) so that no task
     holds all hits of the busiest visitor."""
-    views = sessions.page_views_sliced(weblog_page_filter(spark, root), slice_ms=slice_ms)
-    return views.select(*VIEW_COLUMNS)
+    return page_views(spark, root, slice_ms)
 
 
 def visits(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> DataFrame:
@@ -79,7 +79,7 @@ def visits(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> DataFra
 
 
 def weblog_visits_daily(spark: SparkSession, root: str, out_dir: str | None = None,
-                        slice_ms: int = 3_600_000) -> DataFrame:
+                        slice_ms: int = 3_600_000, dt: str | None = None) -> DataFrame:
     """Whole tracker job: hits, page views and visits written as dt partitions.
 
     Each stage reads the previous stage's written table, so lineage is cut at
@@ -87,8 +87,13 @@ def weblog_visits_daily(spark: SparkSession, root: str, out_dir: str | None = No
     are partitioned by local date with dynamic partition overwrite, so a
     rerun replaces only the days present in the run.  A visit belongs to the
     day it starts.
+
+    With ``dt`` (a local date) the run replaces and returns that day only.  It
+    still reads the days before, since sessions cross midnight and a visitor's
+    sessions are numbered from the first one on.
     """
-    out = out_dir or new_folder(spark, "weblog_visits_daily")
+    target = out_dir or new_folder(spark, "weblog_visits_daily")
+    out = new_folder(spark, "weblog_visits_daily") if dt else target
 
     def write(df: DataFrame, name: str) -> DataFrame:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -100,6 +105,10 @@ def weblog_visits_daily(spark: SparkSession, root: str, out_dir: str | None = No
     views = write(views.withColumn("dt", local_date(F.col("ts"))), "page_views")
     vis = sessions.visits(views.drop("dt")).withColumn("dt", local_date(F.col("in_time")))
     back = write(vis, "visits")
+    if dt:
+        day = F.col("dt") == F.lit(dt).cast("date")
+        for name, table in (("hits", hits), ("page_views", views), ("visits", back)):
+            back = replace_day(table.where(day).drop("dt"), f"{target}/{name}", dt)
     return back.select("guid", "session_no", "ip", "in_time", "out_time", "entry_url",
                        "exit_url", "referrer", "pages", "dt")
 

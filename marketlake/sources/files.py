@@ -64,3 +64,13 @@ def export_delimited(df: DataFrame, path: str, headers: dict[str, str], sep: str
 def write_routed(df: DataFrame, path: str, route: str = "route") -> None:
     """One output folder per value of ``route``."""
     df.write.mode("overwrite").partitionBy(route).parquet(path)
+
+
+def replace_day(rows: DataFrame, path: str, dt: str, compression: str = "snappy") -> DataFrame:
+    """Writes ``rows`` as the ``dt`` partition of the table at ``path`` and reads it back.
+
+    The old partition goes even if there are no rows; other days stay as they are.
+    """
+    rows.write.mode("overwrite").option("compression", compression).parquet(f"{path}/dt={dt}")
+    return (rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/dt={dt}")
+            .withColumn("dt", F.lit(dt).cast("date")))

@@ -17,6 +17,7 @@ Progress lives in the query's checkpoint folder under the shared root.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,9 @@ def read_log(spark: SparkSession, path: str, schema: str | None) -> DataFrame |
     ``schema`` before the first batch."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # a real failure must not look like an empty log
+            raise
         return spark.createDataFrame([], schema) if schema else None
 
 

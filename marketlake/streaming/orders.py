@@ -120,10 +120,7 @@ def order_review_timeouts(spark: SparkSession, root: str, wait_hours: int = 24,
     io.run_once(orders.writeStream.format("parquet").option("path", f"{out}/orders"), f"{out}/checkpoint_orders")
     io.run_once(pairs.writeStream.format("parquet").option("path", f"{out}/pairs"), f"{out}/checkpoint_pairs")
     done = spark.read.parquet(f"{out}/orders")
-    try:
-        got = spark.read.parquet(f"{out}/pairs")
-    except Exception:
-        got = spark.createDataFrame([], "order_id long, review_id long, score int, review_time_ms long")
+    got = spark.read.schema(pairs.schema).parquet(f"{out}/pairs")
     first = got.groupBy("order_id").agg(F.min_by("score", F.struct("review_time_ms", "review_id")).alias("_s"))
     return (done.join(first, "order_id", "left")
             .select("order_id", "order_sn", F.timestamp_seconds("finish_time").alias("finish_ts"),

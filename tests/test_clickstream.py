@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import accesslog, sessions
 from marketlake.plans import weblog
+from marketlake.sources import files
 
 AGENT = '"Mozilla/5.0 (X11; Linux x86_64) Test/1.0"'
 
@@ -141,10 +142,12 @@ def test_daily_job_equals_visits_and_reruns_one_day(spark, sf001, tmp_out):
     assert plain.exceptAll(daily.select(*cols)).count() == 0
     assert daily.where(F.to_date(F.from_utc_timestamp("in_time", "+08:00")) != F.col("dt")).count() == 0
     days = sorted(r.dt for r in daily.select("dt").distinct().collect())
-    # rewrite one day with an empty-but-typed replacement: other days stay
-    one = spark.read.parquet(f"{tmp_out}/visits").where(F.col("dt") == days[0]).limit(1)
-    (one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(f"{tmp_out}/visits"))
-    after = spark.read.parquet(f"{tmp_out}/visits")
-    assert after.where(F.col("dt") == days[0]).count() == 1
-    assert after.where(F.col("dt") != days[0]).count() == daily.where(F.col("dt") != days[0]).count()
+    # spoil two days, rerun one of them: it is right again, and the other stays spoilt
+    for day in days[:2]:
+        files.replace_day(plain.limit(1), f"{tmp_out}/visits", str(day))
+    again = weblog.weblog_visits_daily(spark, sf001, out_dir=tmp_out, dt=str(days[1]))
+    want = plain.where(F.to_date(F.from_utc_timestamp("in_time", "+08:00")) == F.lit(days[1]))
+    assert want.count() > 1 and again.select(*cols).exceptAll(want).count() == want.exceptAll(again.select(*cols)).count() == 0
+    after = spark.read.parquet(f"{tmp_out}/visits").groupBy("dt").count().collect()
+    assert {r.dt: r["count"] for r in after}[days[0]] == 1 and len(after) == len(days)
+    assert weblog.weblog_visits_daily(spark, sf001, out_dir=tmp_out, dt="2031-01-01").count() == 0
