@@ -80,7 +80,24 @@ def test_share_of_gender_lines_is_taken_as_given(spark, sf001):
     assert all((r.tag_id is not None) == (r.female_share >= 0.65 or r.female_share <= 0.35) for r in rows)
 
 
-def test_price_tiers_split_the_scores_in_order(spark, sf001):
-    tiers = models.psm_tiers(spark, sf001).join(profiles.price_sensitivity(spark, sf001).select("member_id", "psm"), "member_id")
-    ranges = tiers.groupBy("tier").agg(F.min("psm").alias("lo"), F.max("psm").alias("hi")).orderBy("tier").collect()
-    assert len(ranges) == 5 and all(a.lo >= b.hi for a, b in zip(ranges, ranges[1:]))
+def test_tier_report_covers_all_members_in_order(spark, sf001):
+    rows = models.tier_score_ranges(spark, sf001).orderBy("model", "tier").collect()
+    scores = {"value": profiles.rfm_scores(spark, sf001), "price": profiles.price_sensitivity(spark, sf001), "activity": profiles.rfe_scores(spark, sf001)}
+    for model, frame in scores.items():
+        own = [r for r in rows if r.model == model]
+        assert sum(r.members for r in own) == frame.count()
+        if model != "activity":  # activity is clustered on scaled scores
+            assert all(a.mean_score >= b.mean_score for a, b in zip(own, own[1:]))
+        if model == "price":
+            assert len(own) == 5 and all(a.min_score >= b.max_score for a, b in zip(own, own[1:]))
+
+
+def test_request_tags_on_hand_built_rows(spark):
+    ids = {c: "" for c in ads.DEVICE_ID_COLUMNS} | {ads.DEVICE_ID_COLUMNS[1]: "b", ads.DEVICE_ID_COLUMNS[3]: "d"}
+    row = {"uuid": "u", "adspacetype": 3, "channelid": "7", "region": "R", "city": "", "sex": "1", "age": "", "keywords": "x, y,,x", "geohash": "g"}
+    placed = spark.createDataFrame([row | ids, row | ids | {"uuid": "none", "geohash": "other"} | dict.fromkeys(ids, " ")])
+    areas = spark.createDataFrame([("g", "North,South")], "geohash string, areas string")
+    got = {r.uuid: r for r in ads.event_tags(placed, areas).collect()}
+    assert got["u"].tags == dict.fromkeys(["AD3", "CH7", "PNR", "GD1", "KWx", "KWy", "ANorth", "ASouth"], 1)
+    assert got["u"].main_id == "b" and set(got["u"].ids.values()) == {"b", "d"}
+    assert got["none"].main_id is None and "ANorth" not in got["none"].tags
