@@ -54,7 +54,7 @@ def _encoder(definition: str) -> Memo:
                 return known[chunk[:-1]] + known[chunk[-1]]
         return array("i", encode(chunk, add_special_tokens=False).ids).tobytes()
 
-    known = Memo(ids, 400_000)
+    known = Memo(ids, 800_000)
     return known
 
 

@@ -100,7 +100,7 @@ class ChunkMap:
     word and of a sign after it add up to that of both, so they must allow "+".
     """
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int = 800_000):
         self.whole = Memo(compute, limit)
         self.spaced = Memo(self._after_space, limit)
         self.compute = compute

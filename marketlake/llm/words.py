@@ -15,7 +15,9 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hash(raw: str) -> int:
-    word = "".join(filter(str.isalnum, raw.lower()))
+    word = raw.lower()
+    if not word.isalnum():
+        word = "".join(filter(str.isalnum, word))
     return xxhash.xxh64_intdigest(word) | 1 if word else 0
 
 
