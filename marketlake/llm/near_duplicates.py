@@ -11,9 +11,11 @@ and counts if it lies below the run's weight; each part keeps its earliest hit.
 The chance that two documents share a part is exactly their overlap.  Points come
 in order of time, so a document is done once its latest part precedes the next.
 
-Work per document is bounded even in groups of copies: equal texts are one class
-from the start; in each bucket of a band, documents are compared with two leaders
-of the bucket only, and small buckets in full.  Links join into classes.
+Groups of copies cost little: equal texts are one class from the start, and in a
+large bucket of a band documents are first compared with two leaders only.  Links
+join into classes.  Where a large bucket still holds several classes, all documents
+outside its largest one are then compared with the whole bucket, block by block, so
+no link is lost.  That last step grows with (documents outside) x (bucket).
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ RUN_WORDS = 5
 BANDS, ROWS = 25, 5
 #: Buckets of up to this many documents are compared pair by pair.
 SMALL_BUCKET = 8
+#: Documents of a block, where a large bucket is compared block by block.
+BLOCK = 256
 
 
 def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +117,53 @@ def _candidates(buckets: DataFrame) -> DataFrame:
             .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _links_in_block(min_overlap: float):
+    """Pairs of classes with a near copy in common, from the documents that ask and those that are held."""
+    def links(block: pa.Table) -> pa.Table:
+        asks, classes = block["asks"].to_numpy(), block["class_id"].to_numpy()
+        sizes = np.array([len(r.values) for r in block["runs"]])
+        _, runs = np.unique(np.concatenate([r.values.to_numpy() for r in block["runs"]]), return_inverse=True)
+        rows = np.split(runs, np.cumsum(sizes)[:-1])
+        held = np.flatnonzero(~asks)
+        found = set()
+        if len(held):
+            all_held, starts = np.concatenate([rows[k] for k in held]), np.cumsum(sizes[held]) - sizes[held]
+            known = np.zeros(len(runs), np.int64)
+            for k in np.flatnonzero(asks):
+                known[rows[k]] = 1
+                common = np.add.reduceat(known[all_held], starts)
+                known[rows[k]] = 0
+                near = common >= min_overlap * (sizes[k] + sizes[held] - common)
+                found |= {(int(classes[k]), int(c)) for c in np.unique(classes[held[near]]) if c != classes[k]}
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return links
+
+
+def _links_between_classes(buckets: DataFrame, classes: DataFrame, runs: DataFrame, min_overlap: float) -> DataFrame:
+    """Pairs (a, b) of classes that the leaders of large buckets left apart."""
+    met = buckets.join(classes, "id")
+    mixed = (met.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band", "key").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("n"))
+             .where((F.col("n") > SMALL_BUCKET) & (F.col("n") > F.col("largest.n")))
+             .select("band", "key", F.col("largest.class_id").alias("largest"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("ask_blocks"), F.ceil(F.col("n") / BLOCK).alias("held_blocks")))
+    mixed = stored(mixed, new_folder(buckets.sparkSession, "near_duplicates/mixed"))
+
+    def places(asks: bool, ask_block, held_block):
+        return F.struct(ask_block.alias("i"), held_block.alias("j"), F.lit(asks).alias("asks"))
+
+    def own(blocks: str):
+        return F.pmod(F.xxhash64("id"), F.col(blocks))
+
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("held_blocks") - 1), lambda j: places(True, own("ask_blocks"), j))
+    held = F.transform(F.sequence(F.lit(0).cast("long"), F.col("ask_blocks") - 1), lambda i: places(False, i, own("held_blocks")))
+    return (met.join(mixed, ["band", "key"]).join(runs.withColumnRenamed("doc_id", "id"), "id")
+            .select("band", "key", "class_id", "runs",
+                    F.inline(F.when(F.col("class_id") != F.col("largest"), F.concat(asking, held)).otherwise(held)))
+            .groupBy("band", "key", "i", "j").applyInArrow(_links_in_block(min_overlap), "a long, b long").distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFrame:
     """(doc_id, class_id): the smallest doc_id among each document's near copies.
 
@@ -126,7 +177,8 @@ def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFra
 
     signed = stored(docs.select("doc_id", F.md5("text").alias("digest"), _bands("text").alias("keys")), f"{folder}/signed")
     texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), f"{folder}/texts")
-    pairs = stored(_candidates(texts.select("id", F.posexplode("keys").alias("band", "key"))), f"{folder}/pairs")
+    buckets = texts.select("id", F.posexplode("keys").alias("band", "key"))
+    pairs = stored(_candidates(buckets), f"{folder}/pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     runs = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _runs("text").alias("runs")), f"{folder}/runs")
@@ -135,6 +187,10 @@ def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFra
              .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("y")), "b")
              .where(common >= min_overlap * (F.size("x") + F.size("y") - common)).select("a", "b"))
     linked = connected_components(texts.select("id"), stored(links, f"{folder}/links"))
-    classes = stored(texts.select("digest", "id").join(linked, "id")
-                     .select("digest", F.col("component").alias("class_id")), f"{folder}/classes")
+    linked = stored(linked.withColumnRenamed("component", "class_id"), f"{folder}/linked")
+    apart = stored(_links_between_classes(buckets, linked, runs, min_overlap), f"{folder}/apart")
+    joined = connected_components(apart.select(F.explode(F.array("a", "b")).alias("id")), apart).withColumnRenamed("id", "class_id")
+    classes = (texts.select("digest", "id").join(linked, "id").join(joined, "class_id", "left")
+               .select("digest", F.coalesce("component", "class_id").alias("class_id")))
+    classes = stored(classes, f"{folder}/classes")
     return signed.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))

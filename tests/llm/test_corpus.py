@@ -78,9 +78,12 @@ def edited(text, changes):
     return " ".join(words)
 
 
-def test_classes_equal_brute_force(spark):
-    base = [prose(300) for _ in range(20)]
-    texts = base + [edited(t, k % 9) for k, t in enumerate(base * 3)] + [None, "", "", "one", "one", "!!"] + [base[0]] * 30
+@pytest.mark.parametrize("groups, copies", [(20, 3), (1, 90)])
+def test_classes_equal_brute_force(spark, monkeypatch, groups, copies):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    base = [prose(300) for _ in range(groups)]
+    texts = base + [edited(t, k % 9) for k, t in enumerate(base * copies)] + [None, "", "", "one", "one", "!!"] + [base[0]] * 30
+    texts = texts[::-1]  # the leaders with the smallest ids are then edited copies
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs_of(spark, texts)).collect()}
     want = list(range(len(texts)))
     sets = []
