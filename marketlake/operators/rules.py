@@ -5,9 +5,9 @@ tags, level 5 rows their values, whose ``rule`` is either a literal value
 ('1', 'alipay') or an inclusive range 'lo-hi'.  Rules are read from the table
 at run time and joined to the data; no rule is compiled into the code.
 
-Range rules are joined like IP ranges: each rule is listed under every
-bucket of width ``bucket`` it touches, facts join on their bucket, and the
-bounds are checked after the equi-join.  A rule whose start is after its end
+Range rules are joined like IP ranges: each bucket of width ``bucket`` lists
+the rules that touch it, facts join on their bucket, and the bounds are checked
+within the list, so a fact stays one row.  A rule whose start is after its end
 wraps around (month-day ranges over the year end) and is listed under the
 buckets of both pieces.
 """
@@ -57,11 +57,11 @@ def range_rules(tags: DataFrame, tag_id: int) -> DataFrame:
             .where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
 
 
-def range_rule_join(facts: DataFrame, key: list[str], value: str, rules: DataFrame,
+def range_rule_join(facts: DataFrame, value: str, rules: DataFrame,
                     bucket: int, wrap_low: int | None = None, wrap_high: int | None = None,
                     out: str = "value_tag_id") -> DataFrame:
-    """Left-join each fact (identified by ``key``) to the rule range holding
-    ``value``; among several matches the smallest (seq, value_id) wins.
+    """Left-join each fact to the rule range holding ``value``; among several
+    matches the smallest (seq, value_id) wins.
 
     ``rules`` has (value_id, seq, lo, hi).  With ``wrap_low``/``wrap_high``
     set, a rule with lo > hi holds [lo, wrap_high] and [wrap_low, hi].
@@ -73,16 +73,15 @@ def range_rule_join(facts: DataFrame, key: list[str], value: str, rules: DataFra
             wrapped.select("value_id", "seq", "lo", F.lit(wrap_high).cast("long").alias("hi"))
         ).unionByName(
             wrapped.select("value_id", "seq", F.lit(wrap_low).cast("long").alias("lo"), "hi"))
-    listed = rules.select(
-        "value_id", "seq", "lo", "hi",
+    listed = (rules.select(
+        F.struct("seq", "value_id", "lo", "hi").alias("_rule"),
         F.explode(F.sequence(F.floor(F.col("lo") / bucket), F.floor(F.col("hi") / bucket))).alias("_b"))
+        .groupBy("_b").agg(F.collect_list("_rule").alias("_rules")))
     listed = broadcast_if_small(listed)
-    f = facts.withColumn("_v", F.col(value).cast("long")) \
-             .withColumn("_b", F.floor(F.col("_v") / bucket))
-    hits = (f.select(*key, "_v", "_b").join(listed, "_b")
-            .where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-            .groupBy(*key).agg(F.min(F.struct("seq", "value_id"))["value_id"].alias(out)))
-    return f.join(hits, key, "left").drop("_v", "_b")
+    v = F.col(value).cast("long")
+    holding = F.filter("_rules", lambda r: (v >= r["lo"]) & (v <= r["hi"]))
+    return (facts.withColumn("_b", F.floor(v / bucket)).join(listed, "_b", "left")
+            .withColumn(out, F.array_min(holding)["value_id"]).drop("_b", "_rules"))
 
 
 _TREE_SQL = """

@@ -79,9 +79,9 @@ def member_birth_tags(spark: SparkSession, root: str) -> DataFrame:
     m = load(spark, root, "members").select(F.col("id").alias("member_id"), "birthday")
     m = m.withColumn("_ymd", date_key(F.col("birthday")).cast("long")) \
          .withColumn("_md", (F.month("birthday") * 100 + F.dayofmonth("birthday")).cast("long"))
-    dec = rules.range_rule_join(m, ["member_id"], "_ymd", rules.range_rules(tags, BIRTH_DECADE_TAG),
+    dec = rules.range_rule_join(m, "_ymd", rules.range_rules(tags, BIRTH_DECADE_TAG),
                                 bucket=10000, out="decade_tag_id")
-    zod = rules.range_rule_join(dec, ["member_id"], "_md", rules.range_rules(tags, ZODIAC_TAG),
+    zod = rules.range_rule_join(dec, "_md", rules.range_rules(tags, ZODIAC_TAG),
                                 bucket=100, wrap_low=101, wrap_high=1231, out="zodiac_tag_id")
     return zod.select("member_id", "birthday", "decade_tag_id", "zodiac_tag_id")
 
@@ -98,7 +98,7 @@ def purchase_cycle_tags(spark: SparkSession, root: str, as_of: int | None = None
     per = fin.groupBy("member_id").agg(F.max("finish_time").alias("_last"))
     per = per.select("member_id", local_date(F.timestamp_seconds("_last")).alias("last_finish"))
     per = per.withColumn("days", F.date_diff(local_date(F.timestamp_seconds(t)), F.col("last_finish")).cast("int"))
-    banded = rules.range_rule_join(per, ["member_id"], "days",
+    banded = rules.range_rule_join(per, "days",
                                    rules.range_rules(_tags(spark, root), PURCHASE_CYCLE_TAG),
                                    bucket=32, out="tag_id")
     return banded.select("member_id", "last_finish", "days", "tag_id")
@@ -204,8 +204,7 @@ def merge_profile(base: DataFrame, new: DataFrame, tags: DataFrame | None = None
 
 def _new_tags(spark: SparkSession, root: str) -> DataFrame:
     birth = member_birth_tags(spark, root)
-    return (birth.select("member_id", F.col("decade_tag_id").alias("tag_id"))
-            .unionByName(birth.select("member_id", F.col("zodiac_tag_id").alias("tag_id")))
+    return (birth.select("member_id", F.explode(F.array("decade_tag_id", "zodiac_tag_id")).alias("tag_id"))
             .unionByName(purchase_cycle_tags(spark, root).select("member_id", "tag_id"))
             .unionByName(payment_preference_tags(spark, root).select("member_id", "tag_id")))
 
@@ -235,9 +234,9 @@ def profile_merge(spark: SparkSession, root: str, replace_siblings: bool = False
 
 def _profile_rows(spark: SparkSession, root: str, profile_path: str | None = None) -> DataFrame:
     """(member_id, tag_id) rows of the profile: read from a stored snapshot
-    (as written by profile_merge) when ``profile_path`` is given, else built
-    from the tables."""
-    prof = spark.read.parquet(profile_path) if profile_path else profile(spark, root)
+    (as written by profile_merge) when ``profile_path`` is given, else from a
+    new one, so that jobs that use the rows twice build the profile once."""
+    prof = spark.read.parquet(profile_path) if profile_path else profile_merge(spark, root)
     return prof.select("member_id", F.explode("tags").alias("tag_id"))
 
 

@@ -61,8 +61,12 @@ def page_views(spark: SparkSession, root: str, slice_ms: int = 3_600_000) -> Dat
 
     One client makes a large share of all lines, so the work is split by
     (guid, hour slice); the rows equal the one-window-per-guid definition.
+    Slices and their summary both need the hits, so these are written first
+    and the raw log is read and parsed once.
     """
-    views = sessions.page_views_sliced(weblog_page_filter(spark, root), slice_ms=slice_ms)
+    folder = new_folder(spark, "page_views")
+    weblog_page_filter(spark, root).write.parquet(folder)
+    views = sessions.page_views_sliced(spark.read.parquet(folder), slice_ms=slice_ms)
     return views.select(*VIEW_COLUMNS)
 
 

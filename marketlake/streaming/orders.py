@@ -140,8 +140,8 @@ def _board(totals: DataFrame, k: int) -> DataFrame:
 def daily_sales_leaderboard(spark: SparkSession, root: str, k: int = 3, refresh: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Per local day: sales per top category so far, the day's total and the
-    top ``k`` categories.  Category totals are upserted per micro-batch and
-    the board is rebuilt after each one; ``refresh`` (e.g. '1 second') sets a
+    top ``k`` categories.  Each micro-batch merges its category totals into the
+    snapshot of the batch before and rebuilds the board from the result; ``refresh`` (e.g. '1 second') sets a
     processing-time trigger for a continuously running board."""
     out = io.job_folder(spark, "daily_sales_leaderboard", out_dir)
     lines = io.stream_table(spark, root, "order_goods").dropDuplicates(["og_id"])
@@ -151,9 +151,13 @@ def daily_sales_leaderboard(spark: SparkSession, root: str, k: int = 3, refresh:
     keep = io.batch_writer(f"{out}/totals")
 
     def refresh_board(df: DataFrame, batch_id: int) -> None:
+        if batch_id:  # batches are numbered without gaps, so a missing one is an error
+            before = spark.read.parquet(f"{out}/totals/batch_id={batch_id - 1}")
+            same = before.day.eqNullSafe(df.day) & before.cat1.eqNullSafe(df.cat1)
+            df = df.unionByName(before.join(df, same, "left_anti"))
         keep(df, batch_id)
-        current = io.read_latest(spark, f"{out}/totals", ["day", "cat1"])
-        _board(current, k).write.mode("overwrite").parquet(f"{out}/board/batch_id={batch_id}")
+        now = spark.read.parquet(f"{out}/totals/batch_id={batch_id}")
+        _board(now, k).write.mode("overwrite").parquet(f"{out}/board/batch_id={batch_id}")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(refresh_board) \
         .option("checkpointLocation", f"{out}/checkpoint")
@@ -162,4 +166,6 @@ def daily_sales_leaderboard(spark: SparkSession, root: str, k: int = 3, refresh:
         return q  # a running board; callers stop it
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
-    return _board(io.read_latest(spark, f"{out}/totals", ["day", "cat1"]), k)
+    log = io.read_log(spark, f"{out}/board", "day date, rank int, cat1 int, sales decimal(20,2), "
+                      "day_total decimal(20,2), batch_id int")
+    return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]).drop("batch_id")

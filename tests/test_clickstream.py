@@ -151,3 +151,8 @@ def test_daily_job_equals_visits_and_reruns_one_day(spark, sf001, tmp_out):
     after = spark.read.parquet(f"{tmp_out}/visits").groupBy("dt").count().collect()
     assert {r.dt: r["count"] for r in after}[days[0]] == 1 and len(after) == len(days)
     assert weblog.weblog_visits_daily(spark, sf001, out_dir=tmp_out, dt="2031-01-01").count() == 0
+
+
+def test_visits_read_the_raw_log_once(spark, sf001):
+    plan = plan_text(weblog.visits(spark, sf001))
+    assert "weblog_lines" not in plan and "page_views" in plan  # both branches start from the written hits

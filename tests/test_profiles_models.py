@@ -24,8 +24,8 @@ def test_zodiac_and_decade_edges(spark, sf001):
                                (7, None)], "member_id long, birthday date")
     m = m.withColumn("_ymd", F.date_format("birthday", "yyyyMMdd").cast("long")) \
          .withColumn("_md", F.date_format("birthday", "MMdd").cast("long"))
-    dec = rules.range_rule_join(m, ["member_id"], "_ymd", rules.range_rules(tags, 11), 10000, out="d")
-    zod = rules.range_rule_join(dec, ["member_id"], "_md", rules.range_rules(tags, 22), 100,
+    dec = rules.range_rule_join(m, "_ymd", rules.range_rules(tags, 11), 10000, out="d")
+    zod = rules.range_rule_join(dec, "_md", rules.range_rules(tags, 22), 100,
                                 wrap_low=101, wrap_high=1231, out="z")
     got = {r.member_id: (r.d, r.z) for r in zod.collect()}
     assert got[1][0] == 103 and got[2][0] == 104

@@ -6,6 +6,7 @@ files, so the file stream sees one file per micro-batch.
 """
 
 import glob
+import json
 import os
 import shutil
 import time
@@ -130,6 +131,53 @@ def test_review_timeouts_match_batch_definition(spark, sf001, tmp_out):
         assert r.auto_rated == (not r.reviewed)
 
 
+def test_leaderboard_refreshes_while_it_runs(spark, sf001, tmp_out):
+    # lines made up for this test
+    def add(line):
+        lines = spark.read.parquet(f"{sf001}/order_goods.parquet").limit(1)
+        og_id, cat1, price = line
+        (lines.withColumn("og_id", F.lit(og_id).cast("long")).withColumn("cat1", F.lit(cat1))
+         .withColumn("goods_price", F.lit(price).cast("decimal(10,2)")).withColumn("goods_number", F.lit(1))
+         .withColumn("add_time_ms", F.lit(1_704_100_000_000)).write.mode("append").parquet(f"{tmp_out}/root/order_goods.parquet"))
+
+    def board(batch):
+        return [(r.rank, r.cat1, int(r.sales), int(r.day_total)) for r in
+                spark.read.parquet(f"{tmp_out}/job/board/batch_id={batch}").orderBy("rank").collect()]
+
+    add((1, 10, 50))
+    query = order_streams.daily_sales_leaderboard(spark, f"{tmp_out}/root", refresh="1 second", out_dir=f"{tmp_out}/job")
+    try:
+        query.processAllAvailable()
+        assert board(0) == [(1, 10, 50, 50)]
+        add((2, 20, 70))
+        query.processAllAvailable()
+        assert board(1) == [(1, 20, 70, 120), (2, 10, 50, 120)]
+        add((3, 10, 30))
+        query.processAllAvailable()
+        assert board(2) == [(1, 10, 80, 150), (2, 20, 70, 150)]
+    finally:
+        query.stop()
+
+
+def test_late_routing_at_the_bounds(spark, tmp_out):
+    # clicks made up for this test: the first batch sets the watermark to 12:00,
+    # so a window is late from an end at 11:30 on
+    def add(*clicks):
+        rows = [(1, ms, json.dumps({"channelID": c, "categoryID": 1, "produceID": 1, "userID": 1, "country": "c", "province": "p",
+                                    "city": "t", "network": "n", "source": "s", "browserType": "b", "entryTime": ms, "leaveTime": ms}))
+                for c, ms in clicks]
+        spark.createDataFrame(rows, "count long, ts_ms long, message string").coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_out}/clicks")
+
+    half = 1_800_000
+    noon = 12 * 2 * half
+    add((1, noon + 600_000))
+    time.sleep(1.1)  # file times tell the batches apart
+    add((2, noon - half - 1), (3, noon - half), (4, noon - 1))
+    routed = click_streams.click_late_routing(spark, f"{tmp_out}/clicks", size_ms=half, out_dir=f"{tmp_out}/job")
+    assert {(r.channel_id, r.route) for r in routed.collect()} == {(1, "window"), (2, "late"), (3, "window"), (4, "window")}
+
+
 def test_leaderboard_matches_batch(spark, sf001, tmp_out):
     root = f"{tmp_out}/root"
     split_table(spark, sf001, root, "order_goods", 3, order="add_time_ms")
