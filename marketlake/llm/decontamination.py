@@ -4,6 +4,8 @@ Rare three-word runs of an item are the seeds.  Where a document holds seeds of
 an item, Smith-Waterman alignment scores the words around them against the item.
 The benchmark meets the documents block by block, so what travels to the tasks
 is bounded whatever its size, and the documents themselves are never shuffled.
+The first pass stores which seed runs each document holds, for their frequencies;
+the second one reads only documents that hold a rare one.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.files import stored
 from marketlake.llm.words import shingles, word_hashes
+from marketlake.workspace import new_folder
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -66,7 +70,8 @@ class Seeds:
         self.item, self.place, self.run = self.item[kept], self.place[kept], self.run[kept]
         order = np.argsort(self.run, kind="stable")
         self.item, self.place, self.run = self.item[order], self.place[order], self.run[order]
-        self.runs = np.unique(self.run)
+        rare = np.unique(self.run)
+        self.is_rare, self.runs = np.isin(self.runs, rare), rare  # by the run's number before
 
     def overlaps(self, words: np.ndarray, min_score: float) -> list[dict]:
         """The items whose alignment reaches ``min_score`` of a full match."""
@@ -114,9 +119,10 @@ def _runs_in(seeds: Seeds):
 
 def _overlaps(seeds: Seeds, min_score: float):
     @F.arrow_udf(_FOUND)
-    def overlaps(texts: pa.Array) -> pa.Array:
+    def overlaps(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int32())]))
-        return pa.array([seeds.overlaps(word_hashes(t.as_py()), min_score) for t in texts], kind)
+        return pa.array([seeds.overlaps(word_hashes(t.as_py()), min_score) if seeds.is_rare[r.values.to_numpy()].any() else []
+                         for t, r in zip(texts, runs)], kind)
 
     return overlaps
 
@@ -131,16 +137,20 @@ def add_overlaps(docs: DataFrame, benchmark: DataFrame, name: str = "overlaps",
     seeds in any case.  Null and empty texts get an empty array; items without
     words or id match nothing.  An existing column ``name`` is replaced.
     """
-    found, total = [F.array().cast(_FOUND)], None
-    for items in _blocks(benchmark, block_items):
-        seeds = Seeds(items)
-        total = docs.count() if total is None else total
+    blocks = [Seeds(items) for items in _blocks(benchmark, block_items)]
+    if not blocks:
+        return docs.withColumn(name, F.array().cast(_FOUND))
+    held = docs.select(F.struct("*").alias("doc"), F.struct(*[_runs_in(b)("text").alias(f"b{k}") for k, b in enumerate(blocks)]).alias("runs"))
+    held = stored(held, new_folder(docs.sparkSession, "decontamination"))
+    total, found = held.count(), []
+    for k, seeds in enumerate(blocks):
         counts = np.zeros(len(seeds.runs), np.int64)  # one number per run of the block
-        for r in docs.select(F.explode(_runs_in(seeds)("text")).alias("run")).groupBy("run").count().collect():
+        for r in held.select(F.explode(f"runs.b{k}").alias("run")).groupBy("run").count().collect():
             counts[r.run] = r["count"]
         seeds.keep_rare(counts, int(rare_share * total))
-        found.append(_overlaps(seeds, min_score)("text"))
-    return docs.withColumn(name, F.concat(*found))
+        found.append(_overlaps(seeds, min_score)(F.col("doc")["text"], F.col(f"runs.b{k}")))
+    others = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != name.lower()]
+    return held.select(*others, F.concat(*found).alias(name))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
