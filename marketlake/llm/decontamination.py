@@ -1,11 +1,11 @@
 """Finds benchmark items inside training documents, also edited ones.
 
-Rare three-word runs of an item are the seeds.  Where a document holds seeds of
-an item, Smith-Waterman alignment scores the words around them against the item.
-The benchmark meets the documents block by block, so what travels to the tasks
-is bounded whatever its size, and the documents themselves are never shuffled.
-The first pass stores which seed runs each document holds, for their frequencies;
-the second one reads only documents that hold a rare one.
+Smith-Waterman alignment scores the words of a document against those of an item.
+A score takes a number of common words, so a document without any of the item's
+rarer words can't reach it, and neither can places with too few of its words.  Only
+what is left is aligned: the result is that of aligning everything.  How many
+documents hold a word is estimated from a sample; it decides how fast the search is,
+not what it finds.  The documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from marketlake.llm.files import stored
-from marketlake.llm.words import shingles, word_hashes
-from marketlake.workspace import new_folder
+from marketlake.llm.words import word_hashes
 
-SEED_WORDS = 3
+#: Items of fewer words are too common to count inside longer texts.
+SHORT = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 _FOUND = "array<struct<item_id:long,score:double,end_word:int>>"
 
@@ -43,58 +43,82 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best
 
 
-class Seeds:
-    """Seed runs of a block of items, sorted, with the items and places that have each."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.items = items
-        runs = [shingles(words, SEED_WORDS) for _, words in items]
-        self.item = np.repeat(np.arange(len(items)), [len(r) for r in runs])
-        self.place = np.concatenate([np.arange(len(r)) for r in runs] or [np.zeros(0, int)])
-        self.run = np.concatenate(runs or [np.zeros(0, np.uint64)])
-        self.runs = np.unique(self.run)
-
-    def found(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of a text that hold a run of the block, and which."""
-        runs = shingles(text, SEED_WORDS)
-        nearest = np.minimum(np.searchsorted(self.runs, runs), max(len(self.runs) - 1, 0))
-        at = np.flatnonzero(self.runs[nearest] == runs) if len(self.runs) and len(runs) else np.zeros(0, int)
-        return at, nearest[at]
-
-    def keep_rare(self, documents: np.ndarray, most: int) -> None:
-        """Drops an item's more frequent runs: those in more than ``most`` documents
-        that are not in its rarer half, which stays even if everything is frequent."""
-        count = documents[np.searchsorted(self.runs, self.run)]
-        middle = np.array([np.median(count[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.items))])
-        kept = (count <= most) | (count <= middle[self.item])
-        self.item, self.place, self.run = self.item[kept], self.place[kept], self.run[kept]
-        order = np.argsort(self.run, kind="stable")
-        self.item, self.place, self.run = self.item[order], self.place[order], self.run[order]
-        rare = np.unique(self.run)
-        self.is_rare, self.runs = np.isin(self.runs, rare), rare  # by the run's number before
-
-    def overlaps(self, words: np.ndarray, min_score: float) -> list[dict]:
-        """The items whose alignment reaches ``min_score`` of a full match."""
-        at, which = self.found(words)
-        first, last = (np.searchsorted(self.run, self.runs[which], side) for side in ("left", "right"))
-        starts: dict[int, list[int]] = {}
-        for a, lo, hi in zip(at.tolist(), first.tolist(), last.tolist()):
-            for k in range(lo, hi):
-                starts.setdefault(int(self.item[k]), []).append(a - int(self.place[k]))
+class Items:
+    """A block of items, and the rarer words of each, which lead to it."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], documents: np.ndarray, min_score: float):
+        self.items, sizes = items, np.array([len(words) for _, words in items])
+        self.least = min_score * MATCH * sizes
+        self.matches = np.maximum(np.ceil(self.least / MATCH), 1).astype(int)  # words that such a score takes
+        self.words, word = np.unique(np.concatenate([words for _, words in items]), return_inverse=True)
+        self.own = np.split(word, np.cumsum(sizes)[:-1])
+        item = np.repeat(np.arange(len(items)), sizes)
+        order = np.lexsort((word, documents[_slots(self.words)][word], item))
+        nth = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        order = order[nth <= (sizes - self.matches)[item]]  # with all of these missing, too few words are left
+        order = order[np.argsort(word[order], kind="stable")]
+        self.led = item[order]
+        self.first = np.searchsorted(word[order], np.arange(len(self.words) + 1))
+
+    def overlaps(self, text: np.ndarray) -> list[dict]:
+        """The items whose best alignment with the text reaches the least score."""
+        nearest = np.minimum(np.searchsorted(self.words, text), len(self.words) - 1)
+        at = np.flatnonzero(self.words[nearest] == text)
+        held = nearest[at]
+        is_held, is_own = np.zeros((2, len(self.words)), bool)
+        is_held[held] = True
+        leads = np.flatnonzero(is_held & (self.first[:-1] < self.first[1:]))
+        if not len(leads):
+            return []
         out = []
-        for i, begins in starts.items():
+        for i in np.unique(np.concatenate([self.led[self.first[w]:self.first[w + 1]] for w in leads])).tolist():
             item_id, item = self.items[i]
-            slack, best, done = len(item) // 2 + 2, (0, 0), -1
-            for begin in sorted(begins):
-                if begin > done:  # one alignment covers all seeds that point near the same place
-                    low, done = max(begin - slack, 0), begin + slack
-                    score, end = align(item, words[low:done + len(item) + slack])
-                    best = max(best, (score, low + end))
-            if best[0] >= min_score * MATCH * len(item):
+            if np.count_nonzero(is_held[self.own[i]]) < self.matches[i] or len(item) < SHORT <= len(text):
+                continue
+            is_own[self.own[i]] = True
+            places = at[is_own[held]]
+            is_own[self.own[i]] = False
+            best = (0, 0)
+            for low, high in _promising(places, len(text), self.least[i]):
+                score, end = align(item, text[low:high])
+                best = max(best, (score, low + end))
+            if best[0] >= self.least[i]:
                 out.append({"item_id": item_id, "score": best[0] / (MATCH * len(item)), "end_word": best[1]})
         return out
 
 
+def _promising(places: np.ndarray, words: int, least: float) -> list[tuple[int, int]]:
+    """Stretches [low, high) of a text outside which no alignment reaches ``least``.
+
+    ``places`` hold words of the item.  An alignment gains at most MATCH at each of
+    them and loses at least 1 at every other word, so it lies in a stretch whose sum
+    of these reaches ``least``.
+    """
+    gains = np.full(words, max(MISMATCH, GAP))
+    gains[places] = MATCH
+    sums = np.concatenate([[0], np.cumsum(gains)])
+    most = np.maximum.accumulate(sums[::-1])[::-1][1:] - np.minimum.accumulate(sums)[:-1]  # of a stretch over each word
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], most >= least, [False]]).astype(np.int8)))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(48)).astype(np.int64)
+
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def _slots_in(texts: pa.Array) -> pa.Array:
+    return pa.array([np.unique(_slots(word_hashes(t.as_py()))).astype(np.int32) for t in texts], pa.list_(pa.int32()))
+
+
+def _documents_by_word(docs: DataFrame) -> np.ndarray:
+    """About how many of every 50 documents hold a word, by the word's slot."""
+    count = np.zeros(2**16, np.int64)
+    for r in docs.sample(0.02, 1).select(F.explode(_slots_in("text")).alias("slot")).groupBy("slot").count().collect():
+        count[r.slot] = r["count"]
+    return count
+
+
 def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int, np.ndarray]]]:
     block = []
     for r in benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator():
@@ -108,49 +132,29 @@ def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int,
         yield block
 
 
-def _runs_in(seeds: Seeds):
-    """Which runs of the block a text holds, each once."""
-    @F.arrow_udf("array<int>")
-    def runs_in(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(seeds.found(word_hashes(t.as_py()))[1]).astype(np.int32) for t in texts], pa.list_(pa.int32()))
-
-    return runs_in
-
-
-def _overlaps(seeds: Seeds, min_score: float):
+def _overlaps(items: Items):
     @F.arrow_udf(_FOUND)
-    def overlaps(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def overlaps(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int32())]))
-        return pa.array([seeds.overlaps(word_hashes(t.as_py()), min_score) if seeds.is_rare[r.values.to_numpy()].any() else []
-                         for t, r in zip(texts, runs)], kind)
+        return pa.array([items.overlaps(word_hashes(t.as_py())) for t in texts], kind)
 
-    return overlaps
+    return overlaps.asNondeterministic()  # or Spark runs it once more for each filter on its result
 
 
 def add_overlaps(docs: DataFrame, benchmark: DataFrame, name: str = "overlaps", min_score: float = 0.6,
-                 rare_share: float = 0.001, block_items: int = 20_000) -> DataFrame:
+                 block_items: int = 20_000) -> DataFrame:
     """Adds ``name``: an array of (item_id, score, end_word), the items found in ``text``.
 
     ``score`` is the alignment score over that of a full copy, and ``end_word``
-    the word of the document at which the best alignment ends.  A run is rare in
-    at most ``rare_share`` of all documents; the rarer half of an item's runs are
-    seeds in any case.  Null and empty texts get an empty array; items without
-    words or id match nothing.  An existing column ``name`` is replaced.
+    the word of the document at which the best alignment ends.  Every item that
+    reaches ``min_score`` is found, but items of one or two words only in texts as
+    short.  Null and empty texts get an empty array; items without words or id
+    match nothing.  An existing column ``name`` is replaced.
     """
-    blocks = [Seeds(items) for items in _blocks(benchmark, block_items)]
-    if not blocks:
-        return docs.withColumn(name, F.array().cast(_FOUND))
-    held = docs.select(F.struct("*").alias("doc"), F.struct(*[_runs_in(b)("text").alias(f"b{k}") for k, b in enumerate(blocks)]).alias("runs"))
-    held = stored(held, new_folder(docs.sparkSession, "decontamination"))
-    total, found = held.count(), []
-    for k, seeds in enumerate(blocks):
-        counts = np.zeros(len(seeds.runs), np.int64)  # one number per run of the block
-        for r in held.select(F.explode(f"runs.b{k}").alias("run")).groupBy("run").count().collect():
-            counts[r.run] = r["count"]
-        seeds.keep_rare(counts, int(rare_share * total))
-        found.append(_overlaps(seeds, min_score)(F.col("doc")["text"], F.col(f"runs.b{k}")))
-    others = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != name.lower()]
-    return held.select(*others, F.concat(*found).alias(name))
+    documents = _documents_by_word(docs)
+    found = [_overlaps(Items(items, documents, min_score))("text") for items in _blocks(benchmark, block_items)]
+    others = [c for c in docs.columns if c.lower() != name.lower()]
+    return docs.select(*others, (F.concat(*found) if found else F.array().cast(_FOUND)).alias(name))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

@@ -125,6 +125,28 @@ def test_item_in_every_document_is_still_found(spark):
     assert got.count() == 30
 
 
+@pytest.mark.parametrize("copies, others", [(1, 199), (150, 50)])
+def test_edited_copy_is_found_however_many_share_it(spark, copies, others):
+    item = prose(30)
+    copy = " ".join("changed" if k % 5 == 2 else w for k, w in enumerate(item.split()))
+    texts = [f"{prose(50)} {copy} {prose(50)}" for _ in range(copies)] + [prose(130) for _ in range(others)]
+    got = decontamination.benchmark_overlaps(docs_of(spark, texts), docs_of(spark, [item], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(copies)) and all(r.score >= 0.7 for r in got)
+
+
+def test_search_equals_aligning_everything():
+    words = np.arange(1, 60, dtype=np.uint64) << np.uint64(48)
+    items = [(k, np.array(rng.choices(words, k=rng.randint(3, 20)))) for k in range(40)]
+    found = decontamination.Items(items, np.zeros(2**16, int), 0.6)
+    for _ in range(100):
+        text = rng.choices(words, k=60)
+        for w in rng.choice(items)[1][::-1]:  # an item with words put in between
+            text[20:20] = [w, *rng.choices(words, k=rng.randint(0, 1))]
+        text = np.array(text)
+        best = {k: decontamination.align(w, text)[0] / (2 * len(w)) for k, w in items}
+        assert {r["item_id"]: r["score"] for r in found.overlaps(text)} == {k: s for k, s in best.items() if s >= 0.6}
+
+
 def test_factorisation_machine_pairs_and_learning(spark):
     gen = np.random.default_rng(1)
     x, n = gen.normal(size=(5, 4100)), 4100
