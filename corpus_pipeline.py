@@ -22,8 +22,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters and those that fit two languages alike."""
+    """Drops documents without letters and those that fit two languages alike.
+
+    Keeps all if no document tells its language, since nothing can be learned then.
+    """
     dictionaries = language_id.fit(docs)
+    if not dictionaries:
+        return docs
     return (docs.withColumn("_language", language_id.identify(F.col("text"), dictionaries))
             .where("not _language.rejected").select(*docs.columns))
 

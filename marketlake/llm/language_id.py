@@ -20,22 +20,24 @@ BLOCK = 2048
 LEVEL = 5
 #: ASCII signs, digits and line ends count as spaces; only words tell languages apart.
 _WORDS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+_SIGNS = r"[\x00-\x7f&&[^A-Za-z]]+"
 
 
 def fit(docs: DataFrame, rows_per_language: int = 100, row_bytes: int = 8192,
         dictionary_bytes: int = 100_000) -> dict[str, bytes]:
     """A dictionary text for each value of ``lang``, learned from ``text``.
 
-    Takes up to ``rows_per_language`` texts of at most ``row_bytes`` bytes each,
-    chosen by a hash of the text, and up to ``dictionary_bytes`` of them.  Rows
-    with a null text or language are left out.  The languages come in order of
-    their number of rows, largest first.
+    Takes up to ``rows_per_language`` texts, chosen by a hash of the text, and up to
+    ``dictionary_bytes`` of them.  Of a long text, the first ``row_bytes`` characters are
+    learned, not counting signs and digits.  Rows with a null text or language are
+    left out.  The languages come in order of their number of rows, largest first.
     """
-    usable = docs.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0) & (F.octet_length("text") <= row_bytes))
+    usable = docs.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sizes = sorted((-r["count"], r.lang) for r in usable.groupBy("lang").count().collect())
     rows = (usable.select("lang", "text").withColumn("_n", F.row_number().over(first))
-            .where(F.col("_n") <= rows_per_language).collect())
+            .where(F.col("_n") <= rows_per_language)
+            .withColumn("text", F.substring(F.regexp_replace("text", _SIGNS, " "), 1, row_bytes)).collect())
     texts: dict[str, list[str]] = {lang: [] for _, lang in sizes}
     for r in sorted(rows, key=lambda r: (r.lang, r._n)):
         texts[r.lang].append(r.text)

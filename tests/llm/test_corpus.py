@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlake.llm import (
     chat_windows, decontamination, id_planes, imatch, language_id, near_duplicates, quality, queries, warc)
 from marketlake.llm.vocabulary import WORD_BPE, load, read_definition
@@ -176,6 +177,19 @@ def test_languages_by_compression(spark):
     assert all(r.lang == r.f.lang and r.f.rejected == (r.lang == "und") and 0 <= r.f.score <= 1 for r in got)
 
 
+def test_language_of_long_documents_only_is_learned(spark):
+    kinds = {"xx": (VOCABULARY[:300], 60), "yy": (["ü" + w[::-1] + "ø" for w in VOCABULARY[:300]], 3000)}
+    rows = [(lang, "1. " * 5000 * (n > 60) + " ".join(rng.choices(words, k=n))) for lang, (words, n) in kinds.items() for _ in range(10)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = docs.select("lang", language_id.identify(F.col("text"), language_id.fit(docs)).alias("f")).collect()
+    assert all(r.lang == r.f.lang for r in got)
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = docs_of(spark, [prose(20), prose(30)]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+
+
 def test_chats_read_back_and_targets_count_once(spark):
     tricky = r"\</turn> <turn user>" + "\n</turn>\n\\\\ end\\"  # made-up control strings inside a text
     chats = [(1, 0, "system", "Be kind."), *((1, t, ("user", "assistant")[t % 2 == 0], f"{t} {prose(40)} {tricky}") for t in range(1, 60)),
