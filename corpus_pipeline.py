@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import bpe_automaton, decontamination, language_id, near_duplicates, quality
+from marketlake.llm.files import stored
 from marketlake.workspace import new_folder
 
 
@@ -34,9 +35,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the smallest doc_id of each class of near copies, and rows without an id."""
-    copies = near_duplicates.near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each class of near copies, with the smallest doc_id if any has one."""
+    # written, since a row's number may change when the rows are read anew
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("doc")), new_folder(spark, "one_copy"))
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = (rows.select("_row", "doc.doc_id").join(classes, "_row")
+            .groupBy("class_id").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select("doc.*")
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -100,6 +100,13 @@ def test_classes_equal_brute_force(spark, monkeypatch, groups, copies):
     assert got == dict(enumerate(want))
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(40) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (0, d)])
+
+
 def test_alignment_equals_the_plain_recurrence():
     for _ in range(60):
         a, b = (np.array(rng.choices(range(4), k=rng.randint(1, 9))) for _ in range(2))
