@@ -57,16 +57,18 @@ def parse_window(text: str) -> Iterator[tuple[str | None, str]]:
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Adds nth (1-based place in the chat) and start (tokens of all turns before)."""
+    """Adds nth (1-based place in the chat), start (tokens of all turns before) and fixed (tokens of a leading system turn)."""
     order = ["turn", "role", "text"]
     inside = Window.partitionBy("conv_id", "slice").orderBy(*order)
     turns = (turns.withColumn("slice", F.coalesce(F.floor(F.col("turn") / SLICE_TURNS), F.lit(-2**60)))
              .withColumn("nth", F.row_number().over(inside))
              .withColumn("start", F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")))
     before = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sums = (turns.groupBy("conv_id", "slice").agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"))
+    sums = (turns.groupBy("conv_id", "slice").agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"),
+                                                     F.max(F.when((F.col("nth") == 1) & (F.col("role") == "system"), F.col("tokens"))).alias("s"))
             .select("conv_id", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"),
-                    F.coalesce(F.sum("t").over(before), F.lit(0)).alias("t")))
+                    F.coalesce(F.sum("t").over(before), F.lit(0)).alias("t"),
+                    F.coalesce(F.first("s").over(Window.partitionBy("conv_id").orderBy("slice")), F.lit(0)).alias("fixed")))
     return (turns.join(sums, ["conv_id", "slice"])
             .withColumn("nth", F.col("nth") + F.col("n")).withColumn("start", F.col("start") + F.col("t")).drop("slice", "n", "t"))
 
@@ -79,10 +81,8 @@ def format_chats(conversations: DataFrame, budget: int = 2048, history: int = 25
     ``n_repeated`` turns of a window were new in an earlier one.  Turns stand in
     order of (turn, role, text), nulls first; repeated rows are turns of their own.
     A null text counts as empty; rows without a conv_id are left out.  A window
-    exceeds ``budget`` tokens only where its turns can't be cut smaller: new turns
-    fill half of it, plus the rest of the last one.
+    exceeds ``budget`` tokens only where the system turn and a single new turn do.
     """
-    stride = max(budget // 2, history + 1)
     role = F.regexp_replace(F.regexp_replace("role", r"\\", r"\\\\"), ">", r"\\>")
     turns = (conversations.where(F.col("conv_id").isNotNull())
              .select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
@@ -91,17 +91,31 @@ def format_chats(conversations: DataFrame, budget: int = 2048, history: int = 25
     folder = new_folder(conversations.sparkSession, "chat_windows")
     turns = stored(count_tokens(turns.withColumn("whole", F.concat("head", "body", F.lit(_END))), "whole", "tokens", tokenizer)
                    .drop("whole"), f"{folder}/counted")
-    turns = stored(_placed(turns), f"{folder}/placed").withColumn("window", F.floor(F.col("start") / stride)).select(
-        "conv_id", "window", "nth", "start", "tokens", "head", "body", (F.col("role") == "assistant").alias("target"),
+    # New turns are dealt by their start; all but the last of a deal fit beside the system turn and the history.
+    # The last one gets a window of its own where it doesn't fit as well.
+    past = F.greatest(F.lit(0), F.least(F.lit(history), F.floor((budget - F.col("fixed")) / 2) - 1))
+    stride = F.greatest(F.lit(1), F.least(F.lit(budget // 2), budget - F.col("fixed") - past))
+    turns = stored(_placed(turns), f"{folder}/placed").withColumn("deal", F.floor(F.col("start") / stride)).select(
+        "conv_id", "deal", "nth", "start", "tokens", "fixed", "head", "body", (F.col("role") == "assistant").alias("target"),
         ((F.col("nth") == 1) & F.coalesce(F.col("role") == "system", F.lit(False))).alias("system"))
 
-    following = Window.partitionBy("conv_id").orderBy("window")
-    windows = turns.groupBy("conv_id", "window").agg(F.min("start").alias("first"))
-    following = windows.select("conv_id", "window", F.lead("window").over(following).alias("next"),
-                               F.lead("first").over(following).alias("next_first"))
-    own = turns.join(following, ["conv_id", "window"])
-    repeated = own.where(~F.col("system") & (F.col("next_first") - F.col("start") <= history)).withColumn("window", F.col("next"))
-    system = (turns.where("system").drop("window")
+    def window(part: int, first, new):
+        room = F.least(past, budget - F.col("fixed") - new)  # for history
+        return F.struct((2 * F.col("deal") + part).alias("window"), first.alias("first"), room.alias("room"))
+
+    last, total = F.col("last"), F.col("total")
+    split = (last["start"] > F.col("first")) & (total + F.when(F.col("deal") > 0, F.col("fixed") + past).otherwise(0) > budget)
+    deals = (turns.groupBy("conv_id", "deal").agg(F.min("start").alias("first"), F.max(F.struct("start", "tokens")).alias("last"),
+                                                  F.sum("tokens").alias("total"), F.first("fixed").alias("fixed"))
+             .select("conv_id", "deal", F.when(split, F.array(window(0, F.col("first"), total - last["tokens"]), window(1, last["start"], last["tokens"])))
+                     .otherwise(F.array(window(0, F.col("first"), total))).alias("windows")))
+    windows = deals.select("conv_id", F.inline("windows"))
+    following = deals.withColumn("next", F.coalesce(F.lead("windows").over(Window.partitionBy("conv_id").orderBy("deal")), F.slice("windows", 1, 0)))
+    own = (turns.join(following, ["conv_id", "deal"])
+           .withColumn("window", F.array_max(F.filter("windows", lambda w: w["first"] <= F.col("start")))["window"]))
+    later = F.filter(F.concat("windows", "next"), lambda w: (w["first"] > F.col("start")) & (w["first"] - F.col("start") <= w["room"]))
+    repeated = own.where(~F.col("system")).withColumn("window", F.explode(F.transform(later, lambda w: w["window"])))
+    system = (turns.where("system")
               .join(windows.where("window > 0").select("conv_id", "window"), "conv_id"))
     columns = ["conv_id", "window", "nth", "tokens", "head", "body"]
     parts = (own.select(*columns, F.coalesce("target", F.lit(False)).alias("target"), F.lit(0).alias("again"))

@@ -215,6 +215,16 @@ def test_chats_read_back_and_targets_count_once(spark):
     assert len(report) == 3
 
 
+def test_windows_keep_to_the_budget(spark):
+    # made-up chats; sizes are about the tokens of each turn
+    chats = {1: [1000, 1500], 2: [50, 1000, 1500, 30, 40, 900, 900, 1700, 20], 3: [900, 100, 900, 300, 200, 1000, 60]}
+    rows = [(c, k, "system" if c > 1 and k == 0 else ("user", "assistant")[k % 2], "the " * n) for c, sizes in chats.items() for k, n in enumerate(sizes)]
+    windows = chat_windows.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert max(w.n_tokens for w in windows) <= 2048
+    new = [(w.conv_id, text) for w in sorted(windows, key=lambda w: (w.conv_id, w.window)) for _, text in list(chat_windows.parse_window(w.text))[w.n_repeated:]]
+    assert new == [(c, text) for c, _, _, text in rows]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     texts = [prose(200) for _ in range(60)]
     docs = docs_of(spark, texts + texts[:5] + [None, "", "zz"])
