@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
-    bpe_automaton, decontamination, id_planes, language_id, near_duplicates, quality, token_counts, warc)
+    bpe_automaton, decontamination, filter_audit, id_planes, language_id, license_scan, near_duplicates, quality, ranked_search,
+    token_counts, warc)
 from marketlake.workspace import new_folder
 
 
+def reference_sql(name: str) -> str:
+    """DuckDB SQL over the raw tables that returns the rows of the job ``name``."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()
+
+
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
@@ -84,3 +92,28 @@ def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", stored.alias("payload_digest"), "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences and rights notices of every document, and where its fixed phrases stand."""
+    found = F.col("found.licenses")
+    phrases = F.filter(found, lambda d: d["rule"] == "phrase")
+
+    def labels(rows):
+        return F.array_join(F.array_sort(F.array_distinct(rows["label"])), ",")
+
+    return (_read(spark, root, "documents").select("doc_id", license_scan.licenses(F.col("text")).alias("found"))
+            .select("doc_id", "found.n_words", F.size(phrases).cast("long").alias("n_base"),
+                    F.array_min(phrases["first_word"]).alias("first_word"), F.array_max(phrases["first_word"]).alias("last_word"),
+                    labels(phrases).alias("base_labels"), labels(found).alias("labels"),
+                    F.coalesce(F.array_max(found["confidence"]), F.lit(0.0)).alias("score")))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    return ranked_search.search(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes per language, for every order of the filters."""
+    return filter_audit.audit(_read(spark, root, "documents").withColumnRenamed("lang", "part"), _read(spark, root, "labels"))

@@ -46,3 +46,12 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         out = (out ^ words[k:k + runs]) * _FACTOR
         out ^= out >> np.uint64(32)
     return out
+
+
+# Lower-cases A-Z, and turns all other ASCII characters but digits and small letters into spaces.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isdigit() or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Runs of ASCII letters, digits and all non-ASCII characters of a UTF-8 text, A-Z in lower case."""
+    return text.translate(_PLAIN).split()
