@@ -47,25 +47,30 @@ def with_period_keys(df: DataFrame) -> DataFrame:
               .withColumn("month_key", local_text(F.col("event_ts"), "yyyyMM")))
 
 
-def widen(rows: DataFrame) -> DataFrame:
-    """Address, period keys and first-visit flags per (user, channel)."""
+VISITOR = ["user_id", "channel_id"]
+FIRST_VISITS = {"is_hourly_new": "hour_key", "is_daily_new": "day_key", "is_monthly_new": "month_key"}
+WIDE_COLUMNS = [*VISITOR, "event_ts", "count", "goods_id", "address", "network", "source", "browser_type",
+                *FIRST_VISITS.values(), "is_new", *FIRST_VISITS, "message"]
+
+
+def visits_of_channels(rows: DataFrame) -> DataFrame:
+    """Clicks with user and channel, with their address and period keys."""
     base = rows.where(F.col("user_id").isNotNull() & F.col("channel_id").isNotNull())
-    base = with_period_keys(base).withColumn(
+    return with_period_keys(base).withColumn(
         "address", F.concat(F.coalesce("country", F.lit("")), F.coalesce("province", F.lit("")),
                             F.coalesce("city", F.lit(""))))
-    flagged = sequences.first_in_period_flags(
-        base, ["user_id", "channel_id"], CLICK_ORDER,
-        {"is_hourly_new": "hour_key", "is_daily_new": "day_key", "is_monthly_new": "month_key"})
-    return flagged.select("user_id", "channel_id", "event_ts", "count", "goods_id", "address",
-                          "network", "source", "browser_type", "hour_key", "day_key", "month_key",
-                          "is_new", "is_hourly_new", "is_daily_new", "is_monthly_new", "message")
+
+
+def widen(rows: DataFrame) -> DataFrame:
+    """Address, period keys and first-visit flags per (user, channel)."""
+    return sequences.first_in_period_flags(visits_of_channels(rows), VISITOR, CLICK_ORDER, FIRST_VISITS).select(*WIDE_COLUMNS)
 
 
 def click_widen(spark: SparkSession, root: str) -> DataFrame:
     return widen(clicks(spark, root))
 
 
-def _grains(df: DataFrame) -> DataFrame:
+def grains(df: DataFrame) -> DataFrame:
     g = F.explode(F.array(
         F.struct(F.lit("hour").alias("grain"), F.col("hour_key").alias("period")),
         F.struct(F.lit("day").alias("grain"), F.col("day_key").alias("period")),
@@ -75,7 +80,7 @@ def _grains(df: DataFrame) -> DataFrame:
 
 def pv_uv(rows: DataFrame) -> DataFrame:
     """PV (rows) and UV (distinct users) per channel, grain and period."""
-    keyed_rows = _grains(with_period_keys(rows.where(F.col("channel_id").isNotNull())))
+    keyed_rows = grains(with_period_keys(rows.where(F.col("channel_id").isNotNull())))
     return keyed_rows.groupBy("channel_id", "grain", "period").agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv"))
 
@@ -85,7 +90,7 @@ def channel_pv_uv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pv_clicks(rows: DataFrame) -> DataFrame:
-    keyed_rows = _grains(with_period_keys(rows.where(F.col("channel_id").isNotNull())))
+    keyed_rows = grains(with_period_keys(rows.where(F.col("channel_id").isNotNull())))
     return keyed_rows.groupBy("channel_id", "grain", "period").agg(
         F.count(F.lit(1)).alias("pv"), F.sum("count").cast("long").alias("clicks"))
 

@@ -16,6 +16,7 @@ SAME_ROWS_AS = {
     "page_views_skewed": "page_views",
     "click_running_max_stream": "click_running_max",
     "click_count_windows_stream": "click_count_windows",
+    "channel_clicks_live": "click_widen",
 }
 
 

@@ -27,11 +27,17 @@ from marketlake.streaming import io
 KEY3 = ["channel_id", "grain", "period"]
 
 
+def message_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Click envelopes as a stream, redelivered ones once.  The state holds a
+    128-bit digest of each message, however long it is."""
+    env = io.stream_table(spark, root, "click_messages", max_files)
+    whole = F.concat_ws(" ", F.coalesce("count", F.lit("-")), F.coalesce("ts_ms", F.lit("-")), "message")
+    return env.withColumn("digest", F.unhex(F.md5(whole))).dropDuplicates(["digest"]).drop("digest")
+
+
 def click_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Decoded, de-duplicated click rows as a stream."""
-    env = io.stream_table(spark, root, "click_messages", max_files)
-    rows, _ = decode.unwrap(env, dedup=False)
-    return rows.dropDuplicates(["count", "event_ts", "message"])
+    return decode.unwrap(message_stream(spark, root, max_files), dedup=False)[0]
 
 
 def goods_click_running_totals(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -150,29 +156,6 @@ def channel_pv_uv_stream(spark: SparkSession, root: str, out_dir: str | None = N
     return _pv_uv_result(spark, out).select(*KEY3, "pv", "uv")
 
 
-def channel_traffic_realtime(spark: SparkSession, root: str, out_dir: str | None = None,
-                             max_files: int | None = None) -> DataFrame:
-    """Whole real-time channel job: topic -> decoded clicks (unreadable ones
-    quarantined) -> click table, heat windows and counters, PV/UV counters.
-    Every output is written per batch id, so restarts never double count."""
-    out = io.job_folder(spark, "channel_traffic_realtime", out_dir)
-    env = io.stream_table(spark, root, "click_messages", max_files)
-    body, _ = decode.strip_relay_prefix(F.col("message"))
-    bad = env.select("count", "ts_ms", body.alias("message")) \
-             .where(F.json_object_keys(F.col("message")).isNull())
-    io.run_once(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-                f"{out}/checkpoint_quarantine")
-    rows = click_stream(spark, root, max_files)
-    table = batch.with_period_keys(rows).withColumn(
-        "address", F.concat(F.coalesce("country", F.lit("")), F.coalesce("province", F.lit("")),
-                            F.coalesce("city", F.lit(""))))
-    io.run_once(table.writeStream.format("parquet").option("path", f"{out}/clicks"),
-                f"{out}/checkpoint_clicks")
-    for writer, ck in _heat_queries(rows, out) + _pv_uv_queries(rows, out):
-        io.run_once(writer, ck)
-    return _pv_uv_result(spark, out)
-
-
 def click_exactly_once_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Land the raw click stream in a table exactly once.  The file sink
     commits each batch in its metadata log, so a restart neither loses nor

@@ -235,21 +235,3 @@ def test_archive_restart_keeps_multiset(spark, sf001, tmp_out):
     got = click_streams.click_hourly_archive(spark, root, out_dir=out)
     src = spark.read.parquet(f"{sf001}/click_messages.parquet")
     assert same(got.select("count", "ts_ms", "message"), src)
-
-
-def test_realtime_job_restart_equals_one_run(spark, sf001, tmp_out):
-    root = f"{tmp_out}/root"
-    split_table(spark, sf001, root, "click_messages", 4)
-    hidden = f"{tmp_out}/hidden"
-    os.makedirs(hidden)
-    for b in ("b003.parquet", "b004.parquet"):
-        shutil.move(f"{root}/click_messages.parquet/{b}", f"{hidden}/{b}")
-    out = f"{tmp_out}/job"
-    click_streams.channel_traffic_realtime(spark, root, out_dir=out, max_files=1)
-    for b in ("b003.parquet", "b004.parquet"):
-        shutil.move(f"{hidden}/{b}", f"{root}/click_messages.parquet/{b}")
-    got = click_streams.channel_traffic_realtime(spark, root, out_dir=out, max_files=1)
-    once = click_streams.channel_traffic_realtime(spark, root, out_dir=f"{tmp_out}/once")
-    assert same(got, once)
-    pv = click_batch.channel_pv_uv(spark, sf001)
-    assert same(got.select(*pv.columns), pv)
