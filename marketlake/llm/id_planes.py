@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import functools
 import json
+import re
+import unicodedata
 import uuid
 import zlib
 from array import array
@@ -26,41 +28,65 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.bpe_automaton import byte_alphabet
 from marketlake.llm.files import locate
-from marketlake.llm.vocabulary import WORD_BPE, Memo, load, read_definition
+from marketlake.llm.vocabulary import WORD_BPE, Memo, load, read_definition, special_pattern
 
 BLOCK_IDS = 65_536
 MARK = b"IDPLANE1"
 _MANIFEST = "path string, first_id long, n_docs long, n_ids long"
+_INDEX = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "n_tokens", "ids_crc32")])
 _ROWS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
 
+_NOT_LATIN = re.compile("[^\0-\u017F]")
+
+
+def _latin_pattern(pattern: str) -> re.Pattern:
+    """A split pattern for Latin texts, with their letters, numbers and spaces in place of Unicode classes."""
+    for name, kinds in (("\\p{L}", "L"), ("\\p{N}", "N"), ("\\s", "Z")):
+        held = [c for c in map(chr, range(0x180)) if unicodedata.category(c)[0] == kinds or kinds == "Z" and c in "\t\n\v\f\r\x85"]
+        pattern = pattern.replace(name, "".join(held))
+    return re.compile(pattern)
+
+
 @functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> Memo:
-    """Ids of a text between spaces, as bytes, by the tokenizers library."""
-    if not json.loads(definition)["model"]["end_of_word_suffix"]:
+def _encoder(definition: str):
+    """A function from a text to its ids, as bytes.
+
+    Latin texts are split here, with the tokenizer's own pattern, and each distinct
+    word is merged once.  Lower-casing is all that the tokenizer does to them before.
+    Other words go through the library.
+    """
+    d = json.loads(definition)
+    split, byte_level = d["pre_tokenizer"]["pretokenizers"]
+    if not d["model"]["end_of_word_suffix"] or split["behavior"] != "Removed" or byte_level["add_prefix_space"]:
         raise ValueError("not a tokenizer that drops white space")
-    tokenizer = load(definition)
-    encode, merge = tokenizer.encode, tokenizer.model.tokenize
+    tokenizer, special = load(definition), special_pattern({t["content"]: t["id"] for t in d["added_tokens"]})
+    library, merge = tokenizer.encode, tokenizer.model.tokenize
+    parts, shown = _latin_pattern(split["pattern"]["Regex"]).findall, {b: c for c, b in byte_alphabet().items()}
+
+    def merged(word: str) -> bytes:
+        return array("i", [t.id for t in merge(word.encode().decode("latin-1").translate(shown))]).tobytes()
+
+    known = Memo(merged, 400_000)
 
-    def ids(chunk: str) -> bytes:
-        if chunk.isascii():  # plain words need no normalising or splitting, only the merges
-            if chunk.isalpha():
-                return known[chunk.lower()] if not chunk.islower() else array("i", [t.id for t in merge(chunk)]).tobytes()
-            if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
-                return known[chunk[:-1]] + known[chunk[-1]]
-        return array("i", encode(chunk, add_special_tokens=False).ids).tobytes()
+    def encode(text: str) -> bytes:
+        if not _NOT_LATIN.search(text) and not special.search(text):
+            return b"".join(map(known.__getitem__, parts(text.lower())))
+        if " " in text:
+            return b"".join(map(encode, text.split(" ")))
+        return array("i", library(text, add_special_tokens=False).ids).tobytes()
 
-    known = Memo(ids, 800_000)
-    return known
+    return encode
 
 
 def encode_text(text: str | None, definition: str) -> bytes:
-    """The whole text's ids; a tokenizer that drops white space treats each word alone."""
-    return b"".join(map(_encoder(definition).__getitem__, (text or "").replace("\n", " ").split(" ")))
+    """The ids of the whole text."""
+    return _encoder(definition)((text or "").replace("\n", " "))
 
 
 class PlaneWriter:
@@ -156,36 +182,46 @@ def write_ids(docs: DataFrame, folder: str, end_id: int, tokenizer: str | None =
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
-def read_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, start, ids) of all documents in ``folder``; ``start`` counts the ids
-    of all documents before."""
+def _read(spark: SparkSession, folder: str, schema: pa.Schema, row, kind: str) -> DataFrame:
+    """What ``row`` makes of (doc_id, ids before it, its ids as bytes), for all documents in ``folder``."""
     before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     files = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
 
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, base in zip(*(c.to_pylist() for c in batch.columns)):
+        for found in batches:
+            for path, base in zip(*(c.to_pylist() for c in found.columns)):
                 system, place = locate(path)
                 with system.open_input_file(place) as source:
                     rows, held = [], 0
                     for doc_id, start, ids in read_planes(source):
-                        rows.append((doc_id, base + start, np.frombuffer(ids, "<i4")))
+                        rows.append(row(doc_id, base + start, ids))
                         held += len(ids)
                         if held > 16_000_000:
-                            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ROWS)], schema=_ROWS)
+                            yield batch(rows)
                             rows, held = [], 0
                     if rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ROWS)], schema=_ROWS)
+                        yield batch(rows)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(parts, "path").mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return files.repartition(parts, "path").mapInArrow(read, kind)
 
 
-def ids_crc32(ids: Column) -> Column:
-    """CRC-32 of the ids as little-endian 32-bit integers."""
-    @F.arrow_udf("long")
-    def checksum(rows: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(r.values, "<i4").tobytes()) if r.is_valid else None for r in rows], pa.int64())
+def read_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, start, ids) of all documents in ``folder``; ``start`` counts the ids
+    of all documents before."""
+    return _read(spark, folder, _ROWS, lambda doc_id, start, ids: (doc_id, start, np.frombuffer(ids, "<i4")),
+                 "doc_id long, start long, ids array<int>")
+
 
-    return checksum(ids)
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) of all documents in ``folder``.
+
+    The ids are read and summed where the files are opened; the checksum is the
+    CRC-32 of the ids as little-endian 32-bit integers.
+    """
+    return _read(spark, folder, _INDEX, lambda doc_id, start, ids: (doc_id, start, len(ids) // 4, zlib.crc32(ids)),
+                 "doc_id long, start long, n_tokens long, ids_crc32 long")

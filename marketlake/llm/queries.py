@@ -76,8 +76,7 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents to binary id files and lists what the files hold."""
     folder = new_folder(spark, "token_files")
     id_planes.write_ids(_read(spark, root, "documents"), folder, end_id=2)
-    return id_planes.read_ids(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), id_planes.ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return id_planes.read_index(spark, folder)
 
 
 def archive_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -37,12 +37,13 @@ def test_id_files_hold_all_documents_in_order(spark, tmp_out):
     texts = [None, "", "One two, three.", "<|endoftext|> x", "long words " * 50_000, "É ß 東京"]
     docs = docs_of(spark, texts).union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
     id_planes.write_ids(docs.orderBy(F.rand(1)), tmp_out + "/a", end_id=2)
-    rows = id_planes.read_ids(spark, tmp_out + "/a").withColumn("crc", id_planes.ids_crc32(F.col("ids"))).orderBy("doc_id").collect()
+    rows = (id_planes.read_ids(spark, tmp_out + "/a").join(id_planes.read_index(spark, tmp_out + "/a"), ["doc_id", "start"])
+            .orderBy("doc_id").collect())
     tokenizer, start = load(read_definition(None, WORD_BPE)), 0
     assert [r.doc_id for r in rows] == list(range(len(texts)))
     for r, text in zip(rows, texts):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
-        assert (r.start, r.ids, r.crc) == (start, want, zlib.crc32(np.array(want, "<u4").tobytes()))
+        assert (r.start, r.ids, r.n_tokens, r.ids_crc32) == (start, want, len(want), zlib.crc32(np.array(want, "<u4").tobytes()))
         start += len(want)
 
 
