@@ -27,7 +27,7 @@ def split_table(spark, src_root, dst_root, name, parts, order="ts_ms"):
     os.makedirs(folder)
     rows = df.withColumn("_k", F.ntile(parts).over(Window.orderBy(order)))
     for i in range(1, parts + 1):
-        tmp = f"{dst_root}/_chunk{i}"
+        tmp = f"{dst_root}/_{name}-{i}"
         rows.where(F.col("_k") == i).drop("_k").coalesce(1).write.parquet(tmp)
         (part,) = glob.glob(f"{tmp}/part-*.parquet")
         shutil.move(part, f"{folder}/b{i:03d}.parquet")
