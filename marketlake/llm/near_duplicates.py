@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from marketlake.llm.files import stored
 from marketlake.llm.words import mix, shingles, word_hashes
@@ -36,7 +36,7 @@ BANDS, ROWS = 25, 5
 #: Buckets of up to this many documents are compared pair by pair.
 SMALL_BUCKET = 8
 #: Documents of a block, where a large bucket is compared block by block.
-BLOCK = 256
+BLOCK = 2048
 
 
 def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +77,7 @@ def band_keys(first: np.ndarray) -> np.ndarray:
     return keys
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _bands(texts: pa.Array) -> pa.Array:
-    bags = [bag(t.as_py()) for t in texts]
+def _bands_of(bags: list[tuple[np.ndarray, np.ndarray]]) -> list:
     out: list = [[]] * len(bags)
     order = sorted((i for i, b in enumerate(bags) if len(b[0])), key=lambda i: len(bags[i][0]))
     while order:  # texts of like length together, about 200,000 runs at once
@@ -87,7 +85,17 @@ def _bands(texts: pa.Array) -> pa.Array:
         now, order = order[-many:], order[:-many]
         for i, keys in zip(now, band_keys(signatures([bags[i] for i in now])).view(np.int64)):
             out[i] = keys
-    return pa.array(out, pa.list_(pa.int64()))
+    return out
+
+
+@F.arrow_udf(StructType().add("size", IntegerType()).add("keys", ArrayType(LongType())))
+def _bands(texts: pa.Array) -> pa.Array:
+    """The number of runs, with repeats, and the keys of all bands."""
+    out = []
+    for low in range(0, len(texts), 1000):  # so that few bags are held at once
+        bags = [bag(t.as_py()) for t in texts[low:low + 1000]]
+        out += [{"size": int(count.sum()), "keys": keys} for (_, count), keys in zip(bags, _bands_of(bags))]
+    return pa.array(out, pa.struct([("size", pa.int32()), ("keys", pa.list_(pa.int64()))]))
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -101,20 +109,30 @@ def _runs(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int32()))
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare, from rows (band, key, id)."""
-    turn = F.struct(F.xxhash64("id", "band").alias("h"), F.col("id"))
-    leaders = (buckets.groupBy("band", "key")
-               .agg(F.min("id").alias("first"), F.min(turn)["id"].alias("other"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1"))
-    # written, so that the join is between plain tables, whose hot keys Spark splits
-    leaders = stored(leaders, new_folder(buckets.sparkSession, "near_duplicates/leaders"))
-    met = buckets.join(leaders, ["band", "key"])
-    small = (met.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("band", "key")
-             .agg(F.collect_list("id").alias("ids"))
-             .select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b")))
-    return (met.select("id", F.explode(F.array("first", "other")).alias("b")).toDF("a", "b").union(small)
-            .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """(id, size, key, leaders, n): the places of texts in buckets with others."""
+    spark = texts.sparkSession
+    buckets = texts.select("id", "size", F.explode("keys").alias("key"))  # keys of different bands differ
+    member = F.struct("id", "size")
+    leaders = (buckets.groupBy("key").agg(F.min(member).alias("first"), F.min_by(member, F.xxhash64("id", "key")).alias("other"),
+                                          F.count(F.lit(1)).alias("n")).where("n > 1")
+               .select("key", "n", F.array("first", "other").alias("leaders")))
+    # written, so that Spark knows their size and splits hot keys in the join
+    leaders = stored(leaders, new_folder(spark, "near_duplicates/leaders"))
+    return stored(buckets.join(leaders, "key"), new_folder(spark, "near_duplicates/shared"))
+
+
+def _candidates(shared: DataFrame, min_overlap: float) -> DataFrame:
+    """Pairs (a, b) to compare: with the leaders of each bucket, and all of a small one.
+
+    An overlap can't exceed the smaller bag over the larger, which rules out many pairs.
+    """
+    member = F.struct("id", "size")
+    small = (shared.where(F.col("n").between(3, SMALL_BUCKET)).groupBy("key").agg(F.collect_list(member).alias("all"))
+             .select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y")))
+    return (shared.select(member.alias("x"), F.explode("leaders").alias("y")).union(small).where("x.id < y.id or x.id > y.id")
+            .where(F.least("x.size", "y.size") >= min_overlap * F.greatest("x.size", "y.size"))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def _links_in_block(min_overlap: float):
@@ -140,15 +158,15 @@ def _links_in_block(min_overlap: float):
     return links
 
 
-def _links_between_classes(buckets: DataFrame, classes: DataFrame, runs: DataFrame, min_overlap: float) -> DataFrame:
+def _links_between_classes(shared: DataFrame, classes: DataFrame, runs: DataFrame, min_overlap: float) -> DataFrame:
     """Pairs (a, b) of classes that the leaders of large buckets left apart."""
-    met = buckets.join(classes, "id")
-    mixed = (met.groupBy("band", "key", "class_id").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band", "key").agg(F.max(F.struct("n", "class_id")).alias("largest"), F.sum("n").alias("n"))
-             .where((F.col("n") > SMALL_BUCKET) & (F.col("n") > F.col("largest.n")))
-             .select("band", "key", F.col("largest.class_id").alias("largest"),
-                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("ask_blocks"), F.ceil(F.col("n") / BLOCK).alias("held_blocks")))
-    mixed = stored(mixed, new_folder(buckets.sparkSession, "near_duplicates/mixed"))
+    met = shared.where(F.col("n") > SMALL_BUCKET).select("key", "id", "n").join(classes, "id")
+    mixed = (met.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("here"), F.first("n").alias("n"))
+             .groupBy("key").agg(F.max(F.struct("here", "class_id")).alias("largest"), F.first("n").alias("n"))
+             .where(F.col("n") > F.col("largest.here"))
+             .select("key", F.col("largest.class_id").alias("largest"),
+                     F.ceil((F.col("n") - F.col("largest.here")) / BLOCK).alias("ask_blocks"), F.ceil(F.col("n") / BLOCK).alias("held_blocks")))
+    mixed = stored(mixed, new_folder(shared.sparkSession, "near_duplicates/mixed"))
 
     def places(asks: bool, ask_block, held_block):
         return F.struct(ask_block.alias("i"), held_block.alias("j"), F.lit(asks).alias("asks"))
@@ -158,10 +176,9 @@ def _links_between_classes(buckets: DataFrame, classes: DataFrame, runs: DataFra
 
     asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("held_blocks") - 1), lambda j: places(True, own("ask_blocks"), j))
     held = F.transform(F.sequence(F.lit(0).cast("long"), F.col("ask_blocks") - 1), lambda i: places(False, i, own("held_blocks")))
-    return (met.join(mixed, ["band", "key"]).join(runs.withColumnRenamed("doc_id", "id"), "id")
-            .select("band", "key", "class_id", "runs",
-                    F.inline(F.when(F.col("class_id") != F.col("largest"), F.concat(asking, held)).otherwise(held)))
-            .groupBy("band", "key", "i", "j").applyInArrow(_links_in_block(min_overlap), "a long, b long").distinct())
+    return (met.drop("n").join(mixed, "key").join(runs.withColumnRenamed("doc_id", "id"), "id")
+            .select("key", "class_id", "runs", F.inline(F.when(F.col("class_id") != F.col("largest"), F.concat(asking, held)).otherwise(held)))
+            .groupBy("key", "i", "j").applyInArrow(_links_in_block(min_overlap), "a long, b long").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFrame:
@@ -175,12 +192,14 @@ def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFra
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text.alias("text"))
     folder = new_folder(docs.sparkSession, "near_duplicates")
 
-    signed = stored(docs.select("doc_id", F.md5("text").alias("digest"), _bands("text").alias("keys")), f"{folder}/signed")
-    texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), f"{folder}/texts")
-    buckets = texts.select("id", F.posexplode("keys").alias("band", "key"))
-    pairs = stored(_candidates(buckets), f"{folder}/pairs")
+    signed = stored(docs.select("doc_id", F.md5("text").alias("digest"), _bands("text").alias("bands")), f"{folder}/signed")
+    texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+                   .select("digest", "id", "bands.*"), f"{folder}/texts")
+    shared = _shared_buckets(texts)
+    pairs = stored(_candidates(shared, min_overlap), f"{folder}/pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(shared.where(F.col("n") > SMALL_BUCKET).select("id"))
+    wanted = stored(wanted.distinct(), f"{folder}/wanted")
     runs = stored(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _runs("text").alias("runs")), f"{folder}/runs")
     common = F.size(F.array_intersect("x", "y"))
     links = (pairs.join(runs.select(F.col("doc_id").alias("a"), F.col("runs").alias("x")), "a")
@@ -188,7 +207,7 @@ def near_duplicate_classes(docs: DataFrame, min_overlap: float = 0.8) -> DataFra
              .where(common >= min_overlap * (F.size("x") + F.size("y") - common)).select("a", "b"))
     linked = connected_components(texts.select("id"), stored(links, f"{folder}/links"))
     linked = stored(linked.withColumnRenamed("component", "class_id"), f"{folder}/linked")
-    apart = stored(_links_between_classes(buckets, linked, runs, min_overlap), f"{folder}/apart")
+    apart = stored(_links_between_classes(shared, linked, runs, min_overlap), f"{folder}/apart")
     joined = connected_components(apart.select(F.explode(F.array("a", "b")).alias("id")), apart).withColumnRenamed("id", "class_id")
     classes = (texts.select("digest", "id").join(linked, "id").join(joined, "class_id", "left")
                .select("digest", F.coalesce("component", "class_id").alias("class_id")))

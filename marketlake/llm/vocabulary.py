@@ -10,6 +10,8 @@ import functools
 import json
 import os
 import re
+import weakref
+from sys import getsizeof
 
 import regex
 from tokenizers import Tokenizer
@@ -76,17 +78,31 @@ def splitter(definition: str):
 
 
 class Memo(dict):
-    """Values of a function by argument; forgets all when full, so memory stays bounded."""
+    """Values of a function by argument; forgets all when full, so memory stays bounded.
+
+    The memos of a worker process share ``ROOM`` bytes.  When these are used up all of
+    them forget, so what one step of a job has remembered makes way for the next.
+    """
+
+    ROOM = 170_000_000
+    used = 0
+    others: weakref.WeakValueDictionary = weakref.WeakValueDictionary()
 
     def __init__(self, compute, limit: int):
         super().__init__()
         self.compute, self.limit = compute, limit
+        Memo.others[id(self)] = self
 
     def __missing__(self, key: str):
         value = self.compute(key)
         if len(key) <= 64:
             if len(self) >= self.limit:
                 self.clear()
+            if Memo.used > Memo.ROOM:
+                for memo in Memo.others.values():
+                    memo.clear()
+                Memo.used = 0
+            Memo.used += getsizeof(key) + getsizeof(value) + 100  # with its place in the table
             self[key] = value
         return value
 
