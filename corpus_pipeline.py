@@ -16,10 +16,18 @@ from marketlake.llm.files import stored
 from marketlake.workspace import new_folder
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer if the documents already have a column of that name."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that a model of the quality labels scores below 0.5."""
     model = quality.fit(docs, spark.read.parquet(f"{root}/labels.parquet"), metadata=["n_chars"])
-    return quality.add_scores(docs, model, ["n_chars"], "_quality").where("_quality >= 0.5").select(*docs.columns)
+    score = _unused(docs, "_quality")
+    return quality.add_scores(docs, model, ["n_chars"], score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,8 +38,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     dictionaries = language_id.fit(docs)
     if not dictionaries:
         return docs
-    return (docs.withColumn("_language", language_id.identify(F.col("text"), dictionaries))
-            .where("not _language.rejected").select(*docs.columns))
+    language = _unused(docs, "_language")
+    return (docs.withColumn(language, language_id.identify(F.col("text"), dictionaries))
+            .where(~F.col(language)["rejected"]).select(*docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,7 +57,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a benchmark item, whole or edited."""
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    return decontamination.add_overlaps(docs, benchmark, "_overlaps").where("size(_overlaps) = 0").select(*docs.columns)
+    overlaps = _unused(docs, "_overlaps")
+    return decontamination.add_overlaps(docs, benchmark, overlaps).where(F.size(overlaps) == 0).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
