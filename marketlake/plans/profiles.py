@@ -17,7 +17,7 @@ from marketlake.functions.times import date_key, local_date, parse_local
 from marketlake.operators import keyed, rules
 from marketlake.sources.files import export_delimited
 from marketlake.sources.tables import load
-from marketlake.workspace import new_folder
+from marketlake.workspace import kept, new_folder
 
 # Member attribute behind each rule-matched tag id.
 ATTRIBUTE_TAGS = {10: "gender", 12: "job", 13: "politicalface", 14: "marriage", 15: "nationality"}
@@ -64,7 +64,7 @@ def score_at_least(value: Column, bands) -> Column:
 def member_attribute_tags(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """(member, tag, value) for the attribute tags, matched on the rule text;
     the tags are also merged into a written profile snapshot."""
-    out = _attribute_tags(spark, root)
+    out = attribute_tags(spark, root)
     path = out_dir or new_folder(spark, "member_attribute_tags")
     merge_profile(out.select("member_id", F.col("value_tag_id").alias("tag_id")),
                   spark.createDataFrame([], "member_id long, tag_id long")) \
@@ -155,10 +155,12 @@ def rfe_scores(spark: SparkSession, root: str, as_of: str | None = None,
     ok = parse_local(F.col("log_time")).isNotNull()
     hits = log.where(ok & user.isNotNull() & (user != "")).select(
         user.alias("user_id"), F.to_date(F.substring("log_time", 1, 10)).alias("day"), "loc_url")
-    d = F.lit(as_of).cast("date") if as_of is not None else hits.agg(F.max("day")).scalar()
     per = hits.groupBy("user_id").agg(F.max("day").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                                       F.count_distinct("loc_url").alias("engagement"))
-    per = per.withColumn("recency_days", F.date_diff(d, F.col("_last")).cast("int"))
+    if as_of is None:  # written, so that the log is read once
+        per = kept(per, "rfe_scores")
+        as_of = per.agg(F.max("_last")).first()[0]
+    per = per.withColumn("recency_days", F.date_diff(F.lit(as_of).cast("date"), F.col("_last")).cast("int"))
     return per.select("user_id", "recency_days", "frequency", "engagement",
                       score_at_most(F.col("recency_days"), recency).alias("r_score"),
                       score_at_least(F.col("frequency"), frequency).alias("f_score"),
@@ -209,7 +211,7 @@ def _new_tags(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(payment_preference_tags(spark, root).select("member_id", "tag_id")))
 
 
-def _attribute_tags(spark: SparkSession, root: str) -> DataFrame:
+def attribute_tags(spark: SparkSession, root: str) -> DataFrame:
     m = load(spark, root, "members")
     pairs = F.explode(F.array(*[
         F.struct(F.lit(t).cast("long").alias("tag_id"), F.col(c).cast("string").alias("v"))
@@ -220,7 +222,7 @@ def _attribute_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile(spark: SparkSession, root: str, replace_siblings: bool = False) -> DataFrame:
-    base = _attribute_tags(spark, root).select("member_id", F.col("value_tag_id").alias("tag_id"))
+    base = attribute_tags(spark, root).select("member_id", F.col("value_tag_id").alias("tag_id"))
     return merge_profile(base, _new_tags(spark, root), _tags(spark, root), replace_siblings)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,3 +45,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/marketlake/{job}/{uuid.uuid4().hex}"
+
+
+def kept(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of ``job`` and read from there, for results
+    that are used several times; unlike cached data, nothing stays in memory."""
+    path = new_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

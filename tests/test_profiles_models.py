@@ -4,13 +4,17 @@ the tiers, curves and classifiers on the sf0.01 tables.
 Member rows below are made up for these tests.
 """
 
+import contextlib
 import datetime as dt
+import io
+import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import rules
-from marketlake.plans import models, profiles
+from marketlake.plans import member_profile, models, profiles
 
 
 def _tag_table(spark, sf001):
@@ -99,6 +103,56 @@ def test_value_tiers_invariants(spark, sf001):
     assert all(tag_of[t] == 134 + t for t in tag_of)
 
 
+def test_activity_tiers_invariants(spark, sf001):
+    feats = ["r_score", "f_score", "e_score"]
+    scores = profiles.rfe_scores(spark, sf001).collect()
+    low, high = ({f: pick(r[f] for r in scores) for f in feats} for pick in (min, max))
+    scaled = {r.user_id: {f: (r[f] - low[f]) / (high[f] - low[f]) if high[f] > low[f] else 0.0 for f in feats} for r in scores}
+    rows = [r.asDict() | scaled[r.user_id] for r in models.rfe_activity_tiers(spark, sf001).collect()]
+    assert len(rows) == len(scores) and len({r["tier"] for r in rows}) == 4
+    _check_tiers(rows, feats)
+
+
+def test_activity_tiers_read_the_log_once(spark, sf001):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        models.rfe_activity_tiers(spark, sf001).explain("formatted")
+    assert "site_log" not in plan.getvalue()  # only written scores are left
+
+
+def test_wide_profile_holds_the_tags_of_all_models(spark, sf001):
+    rows = {r.member_id: r for r in member_profile.member_profile_build(spark, sf001).collect()}
+    members = {r.id for r in spark.read.parquet(f"{sf001}/members.parquet").collect()}
+    assert set(rows) == members
+    parent = {r.id: r.pid for r in spark.read.parquet(f"{sf001}/tag_defs.parquet").collect()}
+    for name, tag in member_profile.PROFILE_TAGS.items():
+        values = {r[name] for r in rows.values()} - {None}
+        assert values and {parent[v] for v in values} == {tag}, name
+
+    def column(df, name, tag="tag_id", key="member_id"):
+        want = {int(r[key]): r[tag] for r in df.collect() if str(r[key]).isdigit()}
+        return [(rows[m][name], want.get(m)) for m in members]
+
+    birth = profiles.member_birth_tags(spark, sf001)
+    for df, name, tag in [(birth, "birth_decade", "decade_tag_id"), (birth, "zodiac", "zodiac_tag_id"),
+                          (profiles.purchase_cycle_tags(spark, sf001), "purchase_cycle", "tag_id"),
+                          (profiles.payment_preference_tags(spark, sf001), "payment_method", "tag_id"),
+                          (profiles.member_attribute_tags(spark, sf001).where("tag_id = 12"), "occupation", "value_tag_id")]:
+        assert all(a == b for a, b in column(df, name, tag)), name
+    for df, name, key in [(profiles.rfm_scores(spark, sf001), "customer_value", "member_id"),
+                          (profiles.price_sensitivity(spark, sf001), "price_sensitivity", "member_id"),
+                          (profiles.rfe_scores(spark, sf001), "activity", "user_id")]:
+        assert all((a is None) == (b is None) for a, b in column(df, name, key, key)), name
+
+
+def test_a_broken_saved_model_is_kept(spark, sf001, tmp_out):
+    os.makedirs(f"{tmp_out}/tiers")
+    with open(f"{tmp_out}/tiers/part-0.parquet", "w") as f:
+        f.write("made up for the test, not Parquet")
+    with pytest.raises(Exception, match="CANNOT_READ_FILE|FAILED_READ_FILE|not a Parquet file"):
+        models.tiers_with_saved_model(spark, sf001, model_path=tmp_out).collect()
+    assert os.listdir(tmp_out) == ["tiers"]
+
+
 def test_cost_curve(spark, sf001):
     curve = {r.k: r.cost for r in models.cluster_cost_curve(spark, sf001, ks=range(2, 6)).collect()}
     assert list(curve) == [2, 3, 4, 5]
