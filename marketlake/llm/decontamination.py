@@ -1,162 +1,185 @@
 """Finds benchmark items inside training documents, also edited ones.
 
 Smith-Waterman alignment scores the words of a document against those of an item.
-A score takes a number of common words, so a document without any of the item's
-rarer words can't reach it, and neither can places with too few of its words.  Only
-what is left is aligned: the result is that of aligning everything.  How many
-documents hold a word is estimated from a sample; it decides how fast the search is,
-not what it finds.  The documents are never shuffled.
+It costs too much for all pairs, so seeds come first: pairs of adjacent words, of
+items and documents, are joined as tables.  Every point that an alignment loses can
+part one pair of neighbours at most, so a text that is close enough shares a known
+number of them with the item.  The commonest seeds of each item are left out, and
+that number falls by as many.  Texts with fewer shared seeds can't reach the limit;
+all others are aligned.
+
+Documents send only those seeds that may belong to an item, by a table of bits of
+fixed size, and equal texts are searched once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
-
-from marketlake.llm.words import word_hashes
-
-#: Items of fewer words are too common to count inside longer texts.
-SHORT = 3
-MATCH, MISMATCH, GAP = 2, -1, -1
+from pyspark.sql.types import ArrayType, LongType
+
+from marketlake.llm.files import stored
+from marketlake.llm.words import shingles, word_hashes
+from marketlake.workspace import new_folder
+
+#: Items of fewer words count only where they stand word for word.
+SHORT = 6
+#: A part of an item counts by itself if it is about this many words long and hardly edited.
+PART = 25
+MATCH, LOSS, PART_LOSS = 2, 1, 4
+PART_SCORE = int(0.9 * MATCH * PART)
+#: Word pairs of a text that make up such a part, with room for pairs that repeat.
+PART_SEEDS = 15
+SLOT_BITS = 20
 _FOUND = "array<struct<item_id:long,score:double,end_word:int>>"
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+def align(item: np.ndarray, text: np.ndarray, loss: int = LOSS) -> tuple[int, int]:
     """Best local alignment score of two word sequences, and where it ends in ``text``.
 
+    A common word gains MATCH; one that differs, is missing or is too many costs ``loss``.
     A gap running along the text is a running maximum, so each item word is one
     pass over the whole row.
     """
-    at = np.arange(len(text) + 1)
+    at = np.arange(len(text) + 1) * loss
     row, best = np.zeros(len(text) + 1, np.int64), (0, 0)
     for word in item:
-        step = np.maximum(row + GAP, 0)
-        step[1:] = np.maximum(step[1:], row[:-1] + np.where(text == word, MATCH, MISMATCH))
-        row = np.maximum.accumulate(step - GAP * at) + GAP * at
+        step = np.maximum(row - loss, 0)
+        step[1:] = np.maximum(step[1:], row[:-1] + np.where(text == word, MATCH, -loss))
+        row = np.maximum.accumulate(step + at) - at
         top = int(row.argmax())
         best = max(best, (int(row[top]), top))
     return best
 
 
-class Items:
-    """A block of items, and the rarer words of each, which lead to it."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], documents: np.ndarray, min_score: float):
-        self.items, sizes = items, np.array([len(words) for _, words in items])
-        self.least = min_score * MATCH * sizes
-        self.matches = np.maximum(np.ceil(self.least / MATCH), 1).astype(int)  # words that such a score takes
-        self.words, word = np.unique(np.concatenate([words for _, words in items]), return_inverse=True)
-        self.own = np.split(word, np.cumsum(sizes)[:-1])
-        item = np.repeat(np.arange(len(items)), sizes)
-        order = np.lexsort((word, documents[_slots(self.words)][word], item))
-        nth = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        order = order[nth <= (sizes - self.matches)[item]]  # with all of these missing, too few words are left
-        order = order[np.argsort(word[order], kind="stable")]
-        self.led = item[order]
-        self.first = np.searchsorted(word[order], np.arange(len(self.words) + 1))
-
-    def overlaps(self, text: np.ndarray) -> list[dict]:
-        """The items whose best alignment with the text reaches the least score."""
-        nearest = np.minimum(np.searchsorted(self.words, text), len(self.words) - 1)
-        at = np.flatnonzero(self.words[nearest] == text)
-        held = nearest[at]
-        is_held, is_own = np.zeros((2, len(self.words)), bool)
-        is_held[held] = True
-        leads = np.flatnonzero(is_held & (self.first[:-1] < self.first[1:]))
-        if not len(leads):
-            return []
-        out = []
-        for i in np.unique(np.concatenate([self.led[self.first[w]:self.first[w + 1]] for w in leads])).tolist():
-            item_id, item = self.items[i]
-            if np.count_nonzero(is_held[self.own[i]]) < self.matches[i] or len(item) < SHORT <= len(text):
-                continue
-            is_own[self.own[i]] = True
-            places = at[is_own[held]]
-            is_own[self.own[i]] = False
-            best = (0, 0)
-            for low, high in _promising(places, len(text), self.least[i]):
-                score, end = align(item, text[low:high])
-                best = max(best, (score, low + end))
-            if best[0] >= self.least[i]:
-                out.append({"item_id": item_id, "score": best[0] / (MATCH * len(item)), "end_word": best[1]})
-        return out
-
-
-def _promising(places: np.ndarray, words: int, least: float) -> list[tuple[int, int]]:
+def _promising(item: np.ndarray, text: np.ndarray, least: float, loss: int) -> list[tuple[int, int]]:
     """Stretches [low, high) of a text outside which no alignment reaches ``least``.
 
-    ``places`` hold words of the item.  An alignment gains at most MATCH at each of
-    them and loses at least 1 at every other word, so it lies in a stretch whose sum
-    of these reaches ``least``.
+    An alignment gains at most MATCH at each word of the item and loses at every other
+    word, so it lies in a stretch whose sum of these reaches ``least``.
     """
-    gains = np.full(words, max(MISMATCH, GAP))
-    gains[places] = MATCH
-    sums = np.concatenate([[0], np.cumsum(gains)])
+    sums = np.concatenate([[0], np.cumsum(np.where(np.isin(text, item), MATCH, -loss))])
     most = np.maximum.accumulate(sums[::-1])[::-1][1:] - np.minimum.accumulate(sums)[:-1]  # of a stretch over each word
     edges = np.flatnonzero(np.diff(np.concatenate([[False], most >= least, [False]]).astype(np.int8)))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def _slots(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(48)).astype(np.int64)
-
-
-@F.arrow_udf(ArrayType(IntegerType()))
-def _slots_in(texts: pa.Array) -> pa.Array:
-    return pa.array([np.unique(_slots(word_hashes(t.as_py()))).astype(np.int32) for t in texts], pa.list_(pa.int32()))
+def best_alignment(item: np.ndarray, text: np.ndarray, least: float, loss: int = LOSS) -> tuple[int, int]:
+    """The best alignment and its end if its score reaches ``least``, else (0, 0)."""
+    found = [(score, low + end) for low, high in _promising(item, text, least, loss) for score, end in [align(item, text[low:high], loss)]]
+    return max((f for f in found if f[0] >= least), default=(0, 0))
+
+
+def overlap(item: np.ndarray, text: np.ndarray, min_score: float) -> tuple[float, int] | None:
+    """Share of a full copy's score and the last word, if the text holds the item or a long part of it."""
+    full = MATCH * len(item)
+    score, end = best_alignment(item, text, full if len(item) < SHORT else min_score * full)
+    if not score and len(item) > PART_SEEDS:
+        score, end = best_alignment(item, text, PART_SCORE, PART_LOSS)
+    return (score / full, end) if score else None
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _words(texts: pa.Array) -> pa.Array:
+    return pa.array([word_hashes(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _pairs(rows: pa.Array) -> pa.Array:
+    """Distinct seeds of a word sequence: pairs of neighbours, or its only word."""
+    return pa.array([np.unique(shingles(r.values.to_numpy().view(np.uint64), 2)).view(np.int64) for r in rows], pa.list_(pa.int64()))
+
+
+def _slot(seeds: np.ndarray) -> np.ndarray:
+    return (seeds >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _seeds_in(text: Column, items: DataFrame) -> Column:
+    """The distinct seeds of a text that may be seeds of an item."""
+    slot = F.explode(F.transform("seeds", lambda s: F.shiftrightunsigned(s, 64 - SLOT_BITS)))
+    wanted = np.zeros(2 ** SLOT_BITS, bool)  # at most this many slots come back
+    wanted[[r[0] for r in items.select(slot).distinct().collect()]] = True
+    bits, single = np.packbits(wanted), not items.where("size(words) = 1").isEmpty()
+
+    @F.arrow_udf("array<long>")
+    def seeds_in(texts: pa.Array) -> pa.Array:
+        held, out = np.unpackbits(bits).astype(bool), []
+        for t in texts:
+            words = word_hashes(t.as_py())
+            seeds = shingles(words, 2)
+            if single:
+                seeds = np.concatenate([seeds, shingles(words, 1)])
+            out.append(np.unique(seeds[held[_slot(seeds)]]).view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return seeds_in(text)
+
+
+def _candidates(texts: DataFrame, items: DataFrame, min_score: float, folder: str) -> DataFrame:
+    """(digest, item): texts that share enough seeds with an item to be close to it."""
+    known = items.select(F.explode("seeds").alias("seed")).distinct()
+    held = texts.select("digest", F.explode(_seeds_in(F.col("text"), items)).alias("seed")).join(known, "seed")
+    held = stored(held.distinct(), f"{folder}/seeds")
+    n_words, n_seeds = F.size("words"), F.size("seeds")
+    near = F.greatest(F.least(n_seeds - F.floor(MATCH * n_words * (1 - min_score) / LOSS + 1e-6), F.lit(PART_SEEDS)), F.lit(1))
+    need = F.when(n_words < SHORT, n_seeds).otherwise(near)
+    rarest_first = Window.partitionBy("item").orderBy("texts", "seed")
+    seeds = (items.select("item", need.cast("int").alias("need"), n_seeds.alias("n_seeds"), F.explode("seeds").alias("seed"))
+             .join(held.groupBy("seed").agg(F.count(F.lit(1)).alias("texts")), "seed")
+             .withColumn("left_out", F.floor(F.col("need") / 2))
+             .withColumn("nth", F.row_number().over(rarest_first) + F.col("n_seeds") - F.count(F.lit(1)).over(Window.partitionBy("item")))
+             .where(F.col("nth") <= F.col("n_seeds") - F.col("left_out")).select("item", "seed", (F.col("need") - F.col("left_out")).alias("need")))
+    return (held.join(stored(seeds, f"{folder}/rare_seeds"), "seed").groupBy("digest", "item")
+            .agg(F.count(F.lit(1)).alias("shared"), F.first("need").alias("need")).where("shared >= need").select("digest", "item"))
+
+
+def _overlaps(texts: DataFrame, benchmark: DataFrame, min_score: float) -> DataFrame:
+    """(digest, found) for the distinct texts that hold an item."""
+    folder = new_folder(texts.sparkSession, "decontamination")
+    items = (benchmark.where(F.col("item_id").isNotNull())
+             .select(F.monotonically_increasing_id().alias("item"), F.col("item_id").cast("long"), _words("text").alias("words"))
+             .where(F.size("words") > 0))
+    items = stored(stored(items, f"{folder}/words").withColumn("seeds", _pairs("words")), f"{folder}/items")
+    near = (_candidates(texts, items, min_score, folder).join(items.select("item", "item_id", "words"), "item")
+            .groupBy("digest").agg(F.collect_list(F.struct("item_id", "words")).alias("items")))
 
-
-def _documents_by_word(docs: DataFrame) -> np.ndarray:
-    """About how many of every 50 documents hold a word, by the word's slot."""
-    count = np.zeros(2**16, np.int64)
-    for r in docs.sample(0.02, 1).select(F.explode(_slots_in("text")).alias("slot")).groupBy("slot").count().collect():
-        count[r.slot] = r["count"]
-    return count
-
-
-def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    block = []
-    for r in benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator():
-        words = word_hashes(r.text)
-        if len(words):
-            block.append((r.item_id, words))
-        if len(block) == block_items:
-            yield block
-            block = []
-    if block:
-        yield block
-
-
-def _overlaps(items: Items):
     @F.arrow_udf(_FOUND)
-    def overlaps(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int32())]))
-        return pa.array([items.overlaps(word_hashes(t.as_py())) for t in texts], kind)
+    def aligned(texts: pa.Array, items: pa.Array) -> pa.Array:
+        out = []
+        for t, near in zip(texts, items):
+            words, rows = word_hashes(t.as_py()), []
+            for item in near:
+                found = overlap(item["words"].values.to_numpy().view(np.uint64), words, min_score)
+                if found:
+                    rows.append({"item_id": item["item_id"].as_py(), "score": found[0], "end_word": found[1]})
+            out.append(sorted(rows, key=lambda r: (r["item_id"], r["end_word"])))
+        return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("end_word", pa.int32())])))
 
-    return overlaps.asNondeterministic()  # or Spark runs it once more for each filter on its result
+    return stored(texts.join(stored(near, f"{folder}/near"), "digest").dropDuplicates(["digest"])
+                  .select("digest", aligned("text", "items").alias("found")), f"{folder}/found").where(F.size("found") > 0)
 
 
-def add_overlaps(docs: DataFrame, benchmark: DataFrame, name: str = "overlaps", min_score: float = 0.6,
-                 block_items: int = 20_000) -> DataFrame:
+def add_overlaps(docs: DataFrame, benchmark: DataFrame, name: str = "overlaps", min_score: float = 0.6) -> DataFrame:
     """Adds ``name``: an array of (item_id, score, end_word), the items found in ``text``.
 
     ``score`` is the alignment score over that of a full copy, and ``end_word``
-    the word of the document at which the best alignment ends.  Every item that
-    reaches ``min_score`` is found, but items of one or two words only in texts as
-    short.  Null and empty texts get an empty array; items without words or id
-    match nothing.  An existing column ``name`` is replaced.
+    the word of the document at which the best alignment ends.  An item is found
+    if its score reaches ``min_score``, or if the text holds a hardly edited part of
+    it of about PART words.  Items of fewer than SHORT words must be held word for word.
+    Null and empty texts get an empty array; items without words or id match
+    nothing.  An existing column ``name`` is replaced.
     """
-    documents = _documents_by_word(docs)
-    found = [_overlaps(Items(items, documents, min_score))("text") for items in _blocks(benchmark, block_items)]
-    others = [c for c in docs.columns if c.lower() != name.lower()]
-    return docs.select(*others, (F.concat(*found) if found else F.array().cast(_FOUND)).alias(name))
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    found = _overlaps(docs.select(digest.alias("digest"), "text"), benchmark, min_score)
+    rows = docs.select(F.struct(*[c for c in docs.columns if c.lower() != name.lower()]).alias("doc"), digest.alias("digest"))
+    return (rows.join(found, "digest", "left")
+            .select("doc.*", F.coalesce("found", F.array().cast(_FOUND)).alias(name)))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6) -> DataFrame:
     """(doc_id, item_id, score, end_word): a row for each item in each document."""
-    return add_overlaps(docs.select("doc_id", "text"), benchmark, "found", **settings).select("doc_id", F.inline("found"))
+    docs = docs.select("doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    found = _overlaps(docs.select("digest", "text"), benchmark, min_score)
+    return docs.select("doc_id", "digest").join(found, "digest").select("doc_id", F.inline("found"))

@@ -108,23 +108,23 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (0, d)])
 
 
-def test_alignment_equals_the_plain_recurrence():
+@pytest.mark.parametrize("loss", [decontamination.LOSS, decontamination.PART_LOSS])
+def test_alignment_equals_the_plain_recurrence(loss):
     for _ in range(60):
         a, b = (np.array(rng.choices(range(4), k=rng.randint(1, 9))) for _ in range(2))
         h = np.zeros((len(a) + 1, len(b) + 1), int)
         for i in range(1, len(a) + 1):
             for j in range(1, len(b) + 1):
-                same = decontamination.MATCH if a[i - 1] == b[j - 1] else decontamination.MISMATCH
-                h[i, j] = max(0, h[i - 1, j - 1] + same, h[i - 1, j] + decontamination.GAP, h[i, j - 1] + decontamination.GAP)
-        assert decontamination.align(a, b)[0] == h.max()
+                same = decontamination.MATCH if a[i - 1] == b[j - 1] else -loss
+                h[i, j] = max(0, h[i - 1, j - 1] + same, h[i - 1, j] - loss, h[i, j - 1] - loss)
+        assert decontamination.align(a, b, loss)[0] == h.max()
 
 
-@pytest.mark.parametrize("block_items", [3, 20_000])
-def test_finds_whole_and_edited_items_only(spark, block_items):
+def test_finds_whole_and_edited_items_only(spark):
     items = [prose(30) for _ in range(8)] + [None, "", "!"]
     texts = [f"{prose(100)} {edited(items[k % 8], k % 4)} {prose(100)}" for k in range(16)] + [prose(200) for _ in range(20)] + [None, ""]
     benchmark = docs_of(spark, items, "item_id long, text string")
-    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs_of(spark, texts), benchmark, block_items=block_items).collect()}
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs_of(spark, texts), benchmark).collect()}
     assert got == {(k, k % 8) for k in range(16)}
 
 
@@ -143,17 +143,31 @@ def test_edited_copy_is_found_however_many_share_it(spark, copies, others):
     assert {r.doc_id for r in got} == set(range(copies)) and all(r.score >= 0.7 for r in got)
 
 
-def test_search_equals_aligning_everything():
-    words = np.arange(1, 60, dtype=np.uint64) << np.uint64(48)
-    items = [(k, np.array(rng.choices(words, k=rng.randint(3, 20)))) for k in range(40)]
-    found = decontamination.Items(items, np.zeros(2**16, int), 0.6)
-    for _ in range(100):
+def test_search_equals_aligning_everything(spark):
+    words = VOCABULARY[:60]  # few words, so that most seeds are common
+    items = [" ".join(rng.choices(words, k=k)) for k in [1, 1, 2, 3, 5, 6, 7, *range(8, 70, 2)]] + ["la " * 9]
+    texts = []
+    for _ in range(80):
         text = rng.choices(words, k=60)
-        for w in rng.choice(items)[1][::-1]:  # an item with words put in between
-            text[20:20] = [w, *rng.choices(words, k=rng.randint(0, 1))]
-        text = np.array(text)
-        best = {k: decontamination.align(w, text)[0] / (2 * len(w)) for k, w in items}
-        assert {r["item_id"]: r["score"] for r in found.overlaps(text)} == {k: s for k, s in best.items() if s >= 0.6}
+        for w in reversed(rng.choice(items).split()[rng.randint(0, 20):]):  # an item or its end, with words put in between
+            text[20:20] = [w, *rng.choices(VOCABULARY, k=rng.random() < 0.4)]
+        texts.append(" ".join(text))
+    texts += texts[:5] + [words[0], None, ""]
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+            if decontamination.overlap(word_hashes(item), word_hashes(text), 0.6)}
+    found = decontamination.benchmark_overlaps(docs_of(spark, texts), docs_of(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) == len(found) > 80
+
+
+def test_short_items_and_verbatim_parts(spark):
+    long_item, words = prose(60), "alpha beta"
+    part = " ".join(long_item.split()[10:44])
+    texts = [f"{prose(80)} {part} {prose(2000)}", "one alpha beta two", "alpha two beta", "alpha beta", prose(100), " ".join(long_item.split()[:12])]
+    benchmark = docs_of(spark, [long_item, words], "item_id long, text string")
+    docs = docs_of(spark, texts).withColumn("Found", F.lit(1)).withColumn("digest", F.lit("own")).withColumn("items", F.lit(2))
+    rows = decontamination.add_overlaps(docs, benchmark, "found").collect()
+    assert {r.doc_id: [o.item_id for o in r.found] for r in rows} == {0: [0], 1: [1], 2: [], 3: [1], 4: [], 5: []}
+    assert rows[0].digest == "own" and rows[0].__fields__ == ["doc_id", "text", "digest", "items", "found"]
 
 
 def test_factorisation_machine_pairs_and_learning(spark):
