@@ -14,7 +14,7 @@ from marketlake.functions.times import local_date, local_text
 from marketlake.operators import clicks as decode
 from marketlake.operators import keyed, sequences, sessions
 from marketlake.sources.tables import load
-from marketlake.workspace import new_folder
+from marketlake.workspace import kept, new_folder
 
 CLICK_ORDER = ["event_ts", "message", "count"]
 COUNTER_SPLIT = "2024-02-15 00:00:00"
@@ -26,6 +26,14 @@ def clicks(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def _user_clicks(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    """Clicks of known users with the columns that order them and ``more``, written
+    first: the operators on sequences use their input twice, which would decode the
+    topic twice."""
+    rows = clicks(spark, root).where(F.col("user_id").isNotNull())
+    return kept(rows.select("user_id", *CLICK_ORDER, *more), "user_clicks")
+
+
 def click_relay_prefix_strip(spark: SparkSession, root: str) -> DataFrame:
     """Every message with its relay prefix removed, and whether it had one."""
     env = load(spark, root, "click_messages")
@@ -67,7 +75,7 @@ def widen(rows: DataFrame) -> DataFrame:
 
 
 def click_widen(spark: SparkSession, root: str) -> DataFrame:
-    return widen(clicks(spark, root))
+    return widen(_user_clicks(spark, root, "channel_id", "goods_id", "country", "province", "city", "network", "source", "browser_type"))
 
 
 def grains(df: DataFrame) -> DataFrame:
@@ -131,7 +139,11 @@ def tumbling(rows: DataFrame, size: str = "1 hour") -> DataFrame:
 def click_sliding_windows(spark: SparkSession, root: str, size: str = "2 hours",
                           slide: str = "1 hour") -> DataFrame:
     """Per channel, clicks over ``size`` windows starting every ``slide``."""
-    return (clicks(spark, root).where(F.col("channel_id").isNotNull())
+    return sliding(clicks(spark, root), size, slide)
+
+
+def sliding(rows: DataFrame, size: str = "2 hours", slide: str = "1 hour") -> DataFrame:
+    return (rows.where(F.col("channel_id").isNotNull())
             .groupBy("channel_id", F.window("event_ts", size, slide).alias("w"))
             .agg(F.sum("count").cast("long").alias("clicks"), F.count(F.lit(1)).alias("messages"))
             .select("channel_id", F.col("w.start").alias("window_start"),
@@ -155,11 +167,13 @@ def click_session_totals(spark: SparkSession, root: str, gap_minutes: int = 30)
     Sessions are numbered per (user, day slice) and stitched across slices
     (see :func:`marketlake.operators.sessions.page_views_sliced`), so the
     busiest member is never one task; a session ends ``gap`` after its last
-    row.  A streaming job would use ``session_window`` for the same rows.
+    row.
     """
+    return session_totals(_user_clicks(spark, root), gap_minutes)
+
+
+def session_totals(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
     gap_ms = gap_minutes * 60_000
-    rows = clicks(spark, root).where(F.col("user_id").isNotNull()) \
-        .select("user_id", "event_ts", "message", "count")
     numbered = sessions.page_views_sliced(rows, user="user_id", ts="event_ts", order=("message", "count"),
                                           dedup=(), gap_ms=gap_ms, slice_ms=sequences.DAY_MS)
     return (numbered.groupBy("user_id", "session_no")
@@ -172,8 +186,7 @@ def click_session_totals(spark: SparkSession, root: str, gap_minutes: int = 30)
 
 def click_running_max(spark: SparkSession, root: str) -> DataFrame:
     """Each click with its user's longest stay so far and that stay's goods."""
-    rows = clicks(spark, root).where(
-        F.col("user_id").isNotNull() & F.col("entry_time").isNotNull() & F.col("leave_time").isNotNull())
+    rows = _user_clicks(spark, root, "goods_id", "entry_time", "leave_time").where("entry_time is not null and leave_time is not null")
     rows = rows.withColumn("stay_ms", (F.unix_millis("leave_time") - F.unix_millis("entry_time")))
     out = sequences.running_max_by(rows, ["user_id"], CLICK_ORDER, "stay_ms", "goods_id",
                                    max_name="max_stay_ms", carry_name="max_goods_id")
@@ -182,16 +195,15 @@ def click_running_max(spark: SparkSession, root: str) -> DataFrame:
 
 def click_count_windows(spark: SparkSession, root: str, size: int = 5) -> DataFrame:
     """Per user, clicks of each consecutive group of ``size`` messages."""
-    rows = clicks(spark, root).where(F.col("user_id").isNotNull())
-    return sequences.count_windows(rows, ["user_id"], CLICK_ORDER, "count", size) \
+    return sequences.count_windows(_user_clicks(spark, root), ["user_id"], CLICK_ORDER, "count", size) \
         .select("user_id", "group_no", "clicks", "first_ts", "last_ts")
 
 
 def click_sliding_count_windows(spark: SparkSession, root: str, size: int = 5,
                                 slide: int = 3) -> DataFrame:
     """At every ``slide``-th message of a user, clicks of its last ``size``."""
-    rows = clicks(spark, root).where(F.col("user_id").isNotNull())
-    return sequences.sliding_count_windows(rows, ["user_id"], CLICK_ORDER, "count", size, slide)
+    return sequences.sliding_count_windows(_user_clicks(spark, root), ["user_id"], CLICK_ORDER, "count", size, slide) \
+        .select("user_id", "n", "at_ts", "clicks")
 
 
 def route_by_network(rows: DataFrame) -> DataFrame:
