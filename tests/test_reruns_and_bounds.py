@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.plans import ads, dashboard, models, profiles, shop
+from marketlake.plans import ads, changes, dashboard, models, profiles, shop
 from marketlake.streaming import io, orders
 
 
@@ -101,3 +101,18 @@ def test_request_tags_on_hand_built_rows(spark):
     assert got["u"].tags == dict.fromkeys(["AD3", "CH7", "PNR", "GD1", "KWx", "KWy", "ANorth", "ASouth"], 1)
     assert got["u"].main_id == "b" and set(got["u"].ids.values()) == {"b", "d"}
     assert got["none"].main_id is None and "ANorth" not in got["none"].tags
+
+
+def test_changes_are_published_once(spark, sf001, tmp_out):
+    root, out = f"{tmp_out}/root", f"{tmp_out}/out"
+    entries = spark.read.parquet(f"{sf001}/binlog_entries.parquet")
+    half = entries.where("batch_id % 2 = 0")
+    half.write.parquet(f"{root}/binlog_entries.parquet")
+    changes.binlog_normalize(spark, root, out_dir=out)
+    changes.normalize_changes(entries).limit(3).selectExpr("'lost' as key", "'{}' as value").write.json(f"{out}/topic/messages/failed")
+    for _ in range(2):  # all entries, twice
+        records = changes.binlog_normalize(spark, sf001, out_dir=out)
+    rows = [(r.key, json.loads(r.value)) for r in changes.published_changes(spark, f"{out}/topic").collect()]
+    places = [tuple(v[c] for c in changes.POSITION) for _, v in rows]
+    assert sorted(places) == sorted(map(tuple, records.select(*changes.POSITION).collect())) and len(set(places)) == len(places) > 0
+    assert all(key == v["table_name"] for key, v in rows)
