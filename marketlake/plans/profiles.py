@@ -297,11 +297,15 @@ def audience_match_all(spark: SparkSession, root: str, tag_ids=None,
 
 def audience_page(spark: SparkSession, root: str, page: int = 1, size: int = 15,
                   tag_ids=None) -> DataFrame:
-    """One page of the audience ordered by member id, with positions."""
+    """One page of the audience ordered by member id, with positions.
+
+    Each task offers its first rows up to the end of the page; the audience is
+    neither sorted nor stored as a whole.
+    """
     first = max(0, (page - 1) * size)
-    ranked = keyed.global_ordinal(audience_search(spark, root, tag_ids).select("member_id"),
-                                  ["member_id"], "pos")
-    return ranked.where((F.col("pos") > first) & (F.col("pos") <= first + size)).select("pos", "member_id")
+    rows = audience_search(spark, root, tag_ids).select("member_id").orderBy("member_id").offset(first).limit(size)
+    place = F.row_number().over(Window.orderBy("member_id"))  # of the rows of one page
+    return rows.select((place + first).cast("long").alias("pos"), "member_id")
 
 
 EXPORT_HEADERS = [("member_id", "Member ID"), ("name", "Name"), ("mobile", "Mobile"), ("email", "Email")]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import iso_weekday, local_date, local_text
 from marketlake.operators.keyed import global_ordinal
 from marketlake.sources.tables import load
+from marketlake.workspace import kept
 
 
 def _orders(spark: SparkSession, root: str, wanted: Column | bool = True) -> DataFrame:
@@ -135,20 +136,24 @@ def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
             .select("og_id", "order_sn", "goods_id", "add_time_ms"))
 
 
-def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Per unordered goods pair, the members who bought both.
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """(goods_a, goods_b, member_id): a row for each member and two goods that they bought.
 
-    Each (pair, member) is part of the output, so the self-join on member is
-    output-sized; a member with very many goods is split across tasks by
-    adaptive skew-join handling rather than built in one task.
+    A member with very many goods is split across tasks by adaptive skew-join
+    handling rather than built in one task.
     """
     bought = (_lines(spark, root).select("order_sn", "goods_id")
               .join(_orders(spark, root).select("order_sn", "member_id"), "order_sn")
               .select("member_id", "goods_id").distinct())
+    bought = kept(bought, "bought_together")  # both sides of the join
     a = bought.select("member_id", F.col("goods_id").alias("goods_a"))
     b = bought.select("member_id", F.col("goods_id").alias("goods_b"))
-    pairs = a.join(b, "member_id").where(F.col("goods_a") < F.col("goods_b"))
-    return (pairs.groupBy("goods_a", "goods_b")
+    return a.join(b, "member_id").where(F.col("goods_a") < F.col("goods_b")).select("goods_a", "goods_b", "member_id")
+
+
+def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Per unordered goods pair, the members who bought both."""
+    return (bought_together(spark, root).groupBy("goods_a", "goods_b")
             .agg(F.array_sort(F.collect_list("member_id")).alias("members"))
             .withColumn("buyers", F.size("members").cast("long")))
 
