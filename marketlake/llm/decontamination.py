@@ -72,13 +72,22 @@ def best_alignment(item: np.ndarray, text: np.ndarray, least: float, loss: int =
     return max((f for f in found if f[0] >= least), default=(0, 0))
 
 
-def overlap(item: np.ndarray, text: np.ndarray, min_score: float) -> tuple[float, int] | None:
-    """Share of a full copy's score and the last word, if the text holds the item or a long part of it."""
+def overlap(item: np.ndarray, text: np.ndarray, min_score: float, known: np.ndarray | None = None) -> tuple[float, int] | None:
+    """Share of a full copy's score and the last word, if the text holds the item or a long part of it.
+
+    ``known`` are the sorted distinct words of the text, if they are at hand.
+    """
+    known = np.unique(text) if known is None else known
+    if not len(known):
+        return None
     full = MATCH * len(item)
-    score, end = best_alignment(item, text, full if len(item) < SHORT else min_score * full)
-    if not score and len(item) > PART_SEEDS:
-        score, end = best_alignment(item, text, PART_SCORE, PART_LOSS)
-    return (score / full, end) if score else None
+    most = MATCH * np.count_nonzero(known[np.minimum(np.searchsorted(known, item), len(known) - 1)] == item)
+    for least, loss in ((full if len(item) < SHORT else min_score * full, LOSS), (PART_SCORE, PART_LOSS)):
+        if most >= least:
+            score, end = best_alignment(item, text, least, loss)
+            if score:
+                return score / full, end
+    return None
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -150,8 +159,9 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, min_score: float) -> DataF
         out = []
         for t, near in zip(texts, items):
             words, rows = word_hashes(t.as_py()), []
+            known = np.unique(words)
             for item in near:
-                found = overlap(item["words"].values.to_numpy().view(np.uint64), words, min_score)
+                found = overlap(item["words"].values.to_numpy().view(np.uint64), words, min_score, known)
                 if found:
                     rows.append({"item_id": item["item_id"].as_py(), "score": found[0], "end_word": found[1]})
             out.append(sorted(rows, key=lambda r: (r["item_id"], r["end_word"])))

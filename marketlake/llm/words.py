@@ -6,29 +6,34 @@ but letters and digits; what has neither is no word.
 
 from __future__ import annotations
 
-import numpy as np
-import xxhash
+import re
 
-from marketlake.llm.vocabulary import Memo
+import numpy as np
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Weight of each byte of a word by its place; from 65,536 bytes on they repeat.
+_WEIGHTS = np.cumprod(np.full(1 << 16, _FACTOR))
 
-
-def _hash(raw: str) -> int:
-    word = raw.lower()
-    if not word.isalnum():
-        word = "".join(filter(str.isalnum, word))
-    return xxhash.xxh64_intdigest(word) | 1 if word else 0
-
-
-_hashes = Memo(_hash, 500_000)
+# Small letters for A-Z, and 0 for ASCII white space.
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else 0 if c < 128 and chr(c).isspace() else c for c in range(256))
+_SIGNS = bytes(c for c in range(128) if not chr(c).isalnum() and not chr(c).isspace())
+_OTHER_SIGNS, _OTHER_SPACE = re.compile(r"[^\w\s\0-\x7F]"), re.compile(r"[^\S\0-\x7F]")
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """One unsigned 64-bit hash per word, in order."""
-    raw = (text or "").split()
-    found = np.fromiter(map(_hashes.__getitem__, raw), np.uint64, len(raw))
-    return found[found != 0]
+    """One unsigned 64-bit hash per word, in order: a weighted sum of its bytes, scrambled."""
+    text = text or ""
+    if not text.isascii():
+        text = _OTHER_SPACE.sub(" ", _OTHER_SIGNS.sub("", text.lower()))
+    data = np.frombuffer(text.encode().translate(_LOWER, _SIGNS), np.uint8)
+    starts = np.flatnonzero((data[1:] > 0) & (data[:-1] == 0)) + 1
+    if len(data) and data[0]:
+        starts = np.concatenate([[0], starts])
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    sums = np.add.reduceat(data[starts[0]:] * _WEIGHTS[place & 0xFFFF], starts - starts[0])
+    return mix(sums) | np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
