@@ -3,21 +3,43 @@ packing, partitioned and routed Parquet outputs, delimited exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a file, folder or compressed file (column ``value``)."""
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\t") -> DataFrame:
-    """Typed rows from delimited text with a fixed schema; malformed lines are
-    kept in ``_corrupt_record`` instead of failing the job."""
-    return (spark.read.schema(schema + ", _corrupt_record string").option("sep", sep)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-            .csv(path))
+def escaped(value: Column) -> Column:
+    """A value as one field of delimited text: null is \\N, and tabs, line breaks and backslashes are escaped."""
+    text = value.cast("string")
+    for raw, code in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(code))
+    return F.coalesce(text, F.lit("\\N"))
+
+
+def _unescaped(field: Column) -> Column:
+    # a doubled backslash is put aside first, so that what follows it is not read as a code
+    text = F.replace(field, F.lit("\\\\"), F.lit("\0"))
+    for raw, code in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"), ("\\", "\0")):
+        text = F.replace(text, F.lit(code), F.lit(raw))
+    return F.when(field != "\\N", text)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of tab-delimited text whose fields are written by :func:`escaped`.
+
+    Returns (rows, rejects); rejects are the lines (column ``value``) that have not
+    as many fields as ``schema``.  A field that doesn't fit its type becomes null.
+    """
+    fields = StructType.fromDDL(schema).fields
+    lines = read_lines(spark, path).withColumn("_f", F.split("value", "\t", -1))
+    whole = F.size("_f") == len(fields)
+    rows = [_unescaped(F.get("_f", F.lit(k))).try_cast(f.dataType).alias(f.name) for k, f in enumerate(fields)]
+    return lines.where(whole).select(*rows), lines.where(~whole).select("value")
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
