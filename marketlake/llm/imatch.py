@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 2**18
+#: Bits of the lexicon, 512 KB in all.  A term outside the band passes for one in it if their
+#: hashes share a slot: one in 250 does with 17,000 terms in the band.
+SLOTS = 2**22
 #: Numbers of sub-lexicons by k; one of density 2**-k holds the terms with k zero bits from some place on.
 SUB_LEXICONS = {0: 1, 3: 8, 5: 16, 7: 16, 9: 12}
 

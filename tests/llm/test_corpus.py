@@ -1,7 +1,9 @@
 """Operators over documents, pages and chats on small tables made up for the tests."""
 import hashlib
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlake.llm import (
     chat_windows, decontamination, id_planes, imatch, language_id, near_duplicates, quality, queries, warc)
-from marketlake.llm.vocabulary import WORD_BPE, load, read_definition
+from marketlake.llm.vocabulary import BYTE_BPE, WORD_BPE, load, read_definition
 from marketlake.llm.words import word_hashes
 
 rng = random.Random(5)
@@ -275,3 +277,53 @@ def test_quality_and_languages_on_held_out_documents(spark, sf001):
     langs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     rows = queries.language_predictions(spark, sf001).where("held_out").join(langs, "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.95 * len(rows)
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    docs = docs_of(spark, [prose(n) for n in (1, 5, 60, 60, 60, 400)] * 4 + ["É b_c ÉB", "x" * 200_000, None])
+    texts, least, most = [(r.text or "") for r in docs.orderBy("doc_id").collect()], 0.05, 0.2
+    terms = [set(re.split(r"[^\w]+|_", t.lower())) for t in texts]
+    held = Counter(w for t in terms for w in t)
+    band = {w for w, n in held.items() if least * len(texts) < n <= most * len(texts)}
+    rows = docs.select("doc_id", imatch.fingerprint(F.col("text"), imatch.learn_lexicon(docs, least=least, most=most)).alias("f")).collect()
+    found = {r.doc_id: r.f for r in rows}
+    for a in range(len(texts)):  # the first part hashes all terms in the band, so equal sets give equal parts
+        for b in range(a):
+            if terms[a] & band and terms[b] & band:
+                same = terms[a] & band == terms[b] & band
+                assert (found[a] == found[b]) == same
+
+
+def test_archives_equal_a_plain_version(spark, tmp_out):
+    payloads = [rng.choice(["", "short", "long " * 30, "é" * 50, "x" * 99, "x" * 100, prose(40)]) for _ in range(120)] + [None, "y" * 3_000_000]
+    pages = spark.createDataFrame([(i * 7 % 1000, f"http://h/{i}", p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_out}/pages.parquet")
+    first = {}
+    for page, _, html in sorted(map(tuple, pages.collect())):
+        first.setdefault(html or "", page)
+    want = set()
+    for page, _, html in map(tuple, pages.collect()):
+        data = (html or "").encode()
+        again = len(data) >= 100 and first[html] != page
+        want.add((page, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", first[html] if again else None))
+    assert set(map(tuple, queries.archive_round_trip(spark, tmp_out).collect())) == want
+
+
+def test_pipeline_on_a_small_corpus(spark, tmp_out):
+    """Made-up documents of known fate: good ones, junk, a near copy, a benchmark item, and nothing at all."""
+    good = [prose(150) for _ in range(60)]
+    junk = [" ".join(rng.choices(["$$$", "buy", "now", "###", "9999"], k=120)) for _ in range(60)]
+    item = prose(40)
+    texts = good + junk + [edited(good[0], 2), good[1], f"{prose(80)} {item} {prose(80)}"]
+    docs = docs_of(spark, texts).select("*", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"),
+                                        F.lit(7).alias("_quality"), F.lit("x").alias("_Language"), F.lit(None).cast("int").alias("_overlaps"))
+    docs.write.parquet(f"{tmp_out}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 60)) for i in range(120)], "doc_id long, quality int").write.parquet(f"{tmp_out}/labels.parquet")
+    docs_of(spark, [item], "item_id long, text string").write.parquet(f"{tmp_out}/benchmark.parquet")
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, tmp_out).collect()}
+    assert set(rows) == set(range(60))
+    assert all((r.text, r._quality, r._Language, r._overlaps) == (texts[i], 7, "x", None) for i, r in rows.items())
+    tokenizer = load(read_definition(None, BYTE_BPE))
+    assert all(r.token_ids == tokenizer.encode(texts[i], add_special_tokens=False).ids for i, r in rows.items())
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), tmp_out).count() == 0
