@@ -202,3 +202,14 @@ def test_audiences_read_a_stored_profile(spark, sf001, tmp_out):
     assert a == b
     c = sorted(profiles.tag_coverage(spark, sf001, profile_path=f"{tmp_out}/profile").collect())
     assert c == sorted(profiles.tag_coverage(spark, sf001).collect())
+
+
+def test_naive_bayes_counts_its_rows(spark, sf001, tmp_out):
+    row = models.naive_bayes_libsvm(spark, sf001, out_dir=tmp_out).first()
+    reviews = {r.review_id: r for r in spark.read.parquet(f"{sf001}/order_reviews.parquet").where("content is not null").collect()}
+    with contextlib.ExitStack() as stack:
+        files = [stack.enter_context(open(f"{tmp_out}/reviews.libsvm/{f}")) for f in os.listdir(f"{tmp_out}/reviews.libsvm") if f.startswith("part")]
+        labels = [float(line.split()[0]) for f in files for line in f]
+    assert sorted(labels) == sorted(float(r.score >= 4) for r in reviews.values())
+    assert row.train_rows + row.test_rows == len(reviews) and 0.3 < row.test_rows / len(reviews) < 0.5
+    assert row.accuracy == pytest.approx(row.correct / row.test_rows) and row.error_rate == pytest.approx(1 - row.accuracy)
