@@ -26,6 +26,8 @@ from marketlake.workspace import ensure_checkpoint_dir
 
 #: A vertex is a hub if it has more than 1/HUBS of all links.
 HUBS = 1000
+#: Links that one task can hold in any case; hubs of smaller graphs need no care.
+TASK_LINKS = 1_000_000
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -35,6 +37,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _with_least(links: DataFrame, stars: DataFrame, n_links: int) -> DataFrame:
     """Adds to each link the value ``m`` that ``stars`` (a, m, n) has for its ``a``."""
+    if n_links <= TASK_LINKS:
+        return links.join(stars.drop("n"), "a")
     hubs = stars.where(F.col("n") * HUBS > n_links).select("a", F.col("m").alias("hub_m"))
     found = links.join(F.broadcast(hubs), "a", "left")
     others = found.where("hub_m is null").drop("hub_m").join(stars.where(F.col("n") * HUBS <= n_links).drop("n"), "a")
