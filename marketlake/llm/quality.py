@@ -114,8 +114,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", metadata: li
             .select("doc_id", "_label", inputs("text", "_numbers").alias("x")).collect())
     rows.sort(key=lambda r: (r.doc_id, r.x))
     n = len(features("", [0.0] * len(metadata)))
+    y = np.array([float(r._label) for r in rows])
     x = np.frombuffer(b"".join(r.x for r in rows), np.float32).reshape(len(rows), n)
-    return train(x, np.array([float(r._label) for r in rows]))
+    del rows  # their inputs are in x
+    return train(x, y)
 
 
 def add_scores(docs: DataFrame, model: FactorisationMachine, metadata: list[str] | None = None,
