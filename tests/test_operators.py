@@ -6,6 +6,7 @@ Identifiers, addresses and names below are made up for these tests.
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,12 +59,17 @@ def union_find(edges, nodes):
     return {n: min(g) for g in groups.values() for n in g}
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("task_links, hubs", [(1_000_000, 1000), (0, 1000), (0, 5)])
+def test_components_match_union_find(spark, monkeypatch, task_links, hubs):
+    monkeypatch.setattr(graph, "TASK_LINKS", task_links)
+    monkeypatch.setattr(graph, "HUBS", hubs)
     rnd = random.Random(7)
     nodes = [f"id{i:03d}" for i in range(120)]
     edges = [(f"id{i:03d}", f"id{i + 1:03d}") for i in range(30)]          # a long chain
     edges += [("id050", "id051"), ("id051", "id052"), ("id052", "id050")]   # a cycle
     edges += [(rnd.choice(nodes[60:]), rnd.choice(nodes[60:])) for _ in range(40)]
+    edges += [("id055", f"hub{i}") for i in range(200)]                     # a placeholder id
+    nodes += [f"hub{i}" for i in range(200)]
     v = spark.createDataFrame([(n,) for n in nodes], "id string")
     e = spark.createDataFrame(edges, "a string, b string")
     got = {r.id: r.component for r in graph.connected_components(v, e).collect()}
