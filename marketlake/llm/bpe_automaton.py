@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.vocabulary import (
-    BYTE_BPE, ChunkMap, byte_level_parts, read_definition, special_pattern, splitter)
+    BYTE_BPE, ChunkMap, byte_alphabet, byte_level_parts, read_definition, special_pattern, splitter)
 
 _TABLE_LIMIT = 500_000
 
@@ -45,7 +45,14 @@ class TokenAutomaton:
                 self.labels[a + b] = made
             self.cut[left, right] = k
             self.parts[made], self.born[made] = (left, right), k
-        self.longest = max(map(len, self.labels), default=1)
+        self.longest: dict[str, int] = {}  # the longest label that begins each beginning of a label
+        self.shorter: dict[int, int] = {}  # the next one that begins a label
+        self.sizes = {i: len(s) for s, i in self.labels.items()}
+        for s, i in self.labels.items():
+            found = -1
+            for k in range(1, len(s) + 1):
+                self.shorter[i] = found
+                found = self.longest[s[:k]] = self.labels.get(s[:k], found)
 
     def _has_arc(self, state: int, label: int, time: int) -> bool:
         """Whether the state had the arc before gadget number ``time``."""
@@ -76,27 +83,36 @@ class TokenAutomaton:
         A prefix has one tokenization only, so a position from which the path
         could not go on is never tried again, and the search stays linear.
         """
-        label_of, known, size = self.labels.get, self.arcs.get, len(word)
+        if word in self.labels:
+            return [self.labels[word]]
+        longest, shorter, sizes, known, size = self.longest.get, self.shorter, self.sizes, self.arcs.get, len(word)
         path: list[int] = []
-        starts: list[int] = []
         closed: set[int] = set()
-        at, end, state = 0, min(size, self.longest), -1
+        at, state = 0, -1
         while at < size:
-            if end > at:
-                label = label_of(word[at:end])
-                if label is None or end in closed or state >= 0 and not (
-                        known(state << 32 | label) or self.has_arc(state, label)):
+            end = min(at + 4, size)  # most labels are about as long
+            label = longest(word[at:end])
+            if label is None:
+                while label is None:
                     end -= 1
-                    continue
-                path.append(label)
-                starts.append(at)
-                at, end, state = end, min(size, end + self.longest), label
-            elif path:  # no arc leads on from here
-                closed.add(at)
-                path.pop()
-                at, end, state = starts.pop(), at - 1, path[-1] if path else -1
+                    label = longest(word[at:end]) if end > at else -1
             else:
-                raise ValueError(f"the vocabulary can't spell {word[:50]!r}")
+                while end < size and (found := longest(word[at:end + 1])) is not None:
+                    label, end = found, end + 1
+            while True:
+                if label < 0:  # no arc leads on from here
+                    if not path:
+                        raise ValueError(f"the vocabulary can't spell {word[:50]!r}")
+                    closed.add(at)
+                    label = path.pop()
+                    at, state = at - sizes[label], path[-1] if path else -1
+                elif at + sizes[label] not in closed:
+                    leads = state < 0 or known(state << 32 | label)
+                    if leads or leads is None and self.has_arc(state, label):
+                        break
+                label = shorter.get(label, -1)
+            path.append(label)
+            at, state = at + sizes[label], label
         return path
 
 
@@ -125,14 +141,6 @@ def _encoder(definition: str) -> ChunkMap:
     return ChunkMap(ids)
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The visible character that byte-level vocabularies write for each byte:
-    itself if it is printable Latin-1, else the next one from U+0100 on."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
-
-
 @functools.lru_cache(maxsize=2)
 def _arc_bytes(definition: str) -> pa.Array:
     """What each id spells, at the place of the id."""

@@ -6,12 +6,12 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from marketlake.llm import bpe_automaton, token_counts
-from marketlake.llm.vocabulary import BYTE_BPE, load, read_definition
+from marketlake.llm.vocabulary import BYTE_BPE, ChunkMap, load, read_definition
 
 TEXTS = [  # made up for the test
     None, "", " ", "\n", "plain words here.\nNext line", "two  spaces\n\n\nand\t tabs \n", "it's <|endoftext|> inside",
     "x<|endoftext|><|endoftext|> y ", "naïve café 東京 ١٢٣ 😀 é", "a\x1cb   wide\u0085next", "aaaaaaaaaaaaa" * 300, "!?" * 999 + " end",
-    "word " * 20000]
+    "word " * 20000, "Käse*** l'été, it's'll «ß» 12²½ª÷x 'tis §§§ weiß&&& \nöl%%%"]
 
 
 def expected(texts):
@@ -30,6 +30,13 @@ def test_counts_and_ids_equal_the_library(spark):
     assert [r.back for r in rows] == [t or "" for t in TEXTS]
 
 
+def test_a_word_is_worked_out_once_whatever_signs_follow():
+    seen = []
+    pieces = ChunkMap(lambda chunk: seen.append(chunk) or [chunk])("so käse käse*** käse, käse&&&")
+    assert sum(pieces, []) == ["so", " käse", " käse", "***", " käse", ",", " käse", "&&&"]
+    assert seen == ["so", " käse", "***", ",", "&&&"]
+
+
 def test_decoding_broken_bytes_equals_the_library(spark):
     t = load(read_definition(None, BYTE_BPE))
     ids = [[i, j] for i, j in itertools.product((0, 127, 128, 187, 222, 240, 50256), repeat=2)]
