@@ -53,11 +53,11 @@ def collect_hits(spark: SparkSession, logs: str, out: str) -> None:
         landed = _hits(df.sparkSession, out)
         days = [r.dt for r in landed.where(F.col("batch_id") == batch_id).select("dt").distinct().collect()]
         if days:
-            _, bursts = _bursts(landed.where(F.col("dt").isin(days)))
-            write_partition(bursts.groupBy("visitor").agg(
+            bursts = sessions.session_bounds_sliced(landed.where(F.col("dt").isin(days)), user=("guid", "dt"), gap_ms=GAP_MS)
+            write_partition(bursts.groupBy("guid", "dt").agg(
                 F.max("session_no").alias("bursts"), F.min("in_time").alias("first_ts"), F.max("out_time").alias("last_ts"),
                 F.min_by(F.struct("out_time", "exit_url", "pages"), "session_no").alias("head"),
-                F.max_by("pages", "session_no").alias("tail_pages")).select("visitor.*", "bursts", "first_ts", "last_ts", "head", "tail_pages"),
+                F.max_by("pages", "session_no").alias("tail_pages")).hint("rebalance", "dt"),  # few files per day
                 f"{out}/summaries")
 
     run_once(hits.select(*HIT_COLUMNS).writeStream.foreachBatch(land), f"{out}/checkpoint")

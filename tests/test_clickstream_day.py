@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from marketlake.operators import accesslog, sessions
 from marketlake.plans import clickstream, weblog
 
 rng = random.Random(3)
@@ -45,3 +46,14 @@ def test_days_in_any_order_give_all_visits(spark, tmp_out):
         mine = spark.read.parquet(f"{out}/{name}").select(*table.columns)
         assert mine.exceptAll(table).isEmpty() and table.exceptAll(mine).isEmpty(), name
     assert clickstream.clickstream_day(spark, logs, out, "2030-01-01").collect() == []
+
+
+def test_session_bounds_equal_visits_and_read_hits_once(spark, tmp_out):
+    lines = spark.createDataFrame(lines_over_midnights(), "source_file string, line_no long, line string")
+    accesslog.parse_tracker(lines).where("valid").write.parquet(f"{tmp_out}/hits")
+    hits = spark.read.parquet(f"{tmp_out}/hits")
+    bounds = sessions.session_bounds_sliced(hits)
+    want = sessions.visits(sessions.page_views(hits)).select(*bounds.columns)
+    assert want.count() > 50 and sorted(map(tuple, bounds.collect())) == sorted(map(tuple, want.collect()))
+    plan = bounds._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Join" not in plan
