@@ -27,9 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from marketlake.llm.bpe_automaton import byte_alphabet
 from marketlake.llm.files import locate
@@ -55,11 +58,11 @@ def _latin_pattern(pattern: str) -> re.Pattern:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str):
-    """A function from a text to its ids, as bytes.
+    """A function from pieces of text to their ids, as bytes, and a pattern of the special strings in UTF-8.
 
-    Latin texts are split here, with the tokenizer's own pattern, and each distinct
-    word is merged once.  Lower-casing is all that the tokenizer does to them before.
-    Other words go through the library.
+    Latin pieces are split here, with the tokenizer's own pattern, and each distinct
+    word is merged once; new words go to the library many at a time.  Lower-casing is
+    all that the tokenizer does to them before.  Other pieces go through the library whole.
     """
     d = json.loads(definition)
     split, byte_level = d["pre_tokenizer"]["pretokenizers"]
@@ -67,26 +70,91 @@ def _encoder(definition: str):
         raise ValueError("not a tokenizer that drops white space")
     tokenizer, special = load(definition), special_pattern({t["content"]: t["id"] for t in d["added_tokens"]})
     library, merge = tokenizer.encode, tokenizer.model.tokenize
-    parts, shown = _latin_pattern(split["pattern"]["Regex"]).findall, {b: c for c, b in byte_alphabet().items()}
+    parts = _latin_pattern(split["pattern"]["Regex"]).findall
+    shown = {b: c for c, b in byte_alphabet().items()}
+    shown_words = {b: c for b, c in shown.items() if b != 32}
+    merger = Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = WhitespaceSplit()
+    closing = np.zeros(max(d["model"]["vocab"].values()) + 1, bool)
+    closing[[i for token, i in d["model"]["vocab"].items() if token.endswith(d["model"]["end_of_word_suffix"])]] = True
 
     def merged(word: str) -> bytes:
         return array("i", [t.id for t in merge(word.encode().decode("latin-1").translate(shown))]).tobytes()
 
-    known = Memo(merged, 400_000)
+    known = Memo(merged, 800_000)
 
-    def encode(text: str) -> bytes:
+    def learn(words: list[str]) -> None:
+        text = " ".join(words).encode().decode("latin-1").translate(shown_words)
+        ids = np.array(merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+        ends = (4 * np.flatnonzero(closing[ids]) + 4).tolist()
+        if len(ends) == len(words):  # else the vocabulary lacks a letter, and words are merged one by one
+            data = ids.tobytes()
+            known.learn(words, [data[a:b] for a, b in zip([0, *ends], ends)])
+
+    def other(text: str) -> bytes:
         if not _NOT_LATIN.search(text) and not special.search(text):
             return b"".join(map(known.__getitem__, parts(text.lower())))
-        if " " in text:
-            return b"".join(map(encode, text.split(" ")))
         return array("i", library(text, add_special_tokens=False).ids).tobytes()
 
-    return encode
+    def encode(pieces: list[str]) -> list[bytes]:
+        words = [piece.strip(" \n").lower() for piece in pieces]
+        new = known.missing({w for w in words if w.isalpha() and len(w) <= 64 and (w.isascii() or not _NOT_LATIN.search(w))})
+        for start in range(0, len(new), 5000):
+            learn(new[start:start + 5000])
+        return [known[word] if word in known else other(piece) for word, piece in zip(words, pieces)]
+
+    return encode, re.compile(special.pattern.encode())
+
+
+def _kind(test) -> np.ndarray:
+    return np.array([c < 128 and test(chr(c)) for c in range(256)])
+
+
+_SPACE, _SIGN, _ALNUM = _kind(" \t\n\v\f\r".__contains__), _kind(lambda c: not c.isalpha()), _kind(str.isalnum)
+
+
+def _pieces(text: np.ndarray, starts: np.ndarray, special: re.Pattern) -> np.ndarray:
+    """Where the pieces of joined UTF-8 texts start, and the end of the last one.
+
+    No token reaches across these places: the starts of texts, white space, and signs or digits
+    after plain letters and digits.  Special strings stay whole.
+    """
+    cut = np.zeros(len(text) + 1, bool)
+    cut[1:-1] = _SPACE[text[1:]] | _SIGN[text[1:]] & _ALNUM[text[:-1]]
+    for found in special.finditer(text.tobytes()):
+        cut[found.start() + 1:found.end()] = False
+    cut[starts] = True
+    return np.flatnonzero(cut)
+
+
+def _portions(doc_ids: pa.Array, texts: pa.Array, size: int = 8_000_000) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """All rows in order, in portions of up to ``size`` bytes of text; a longer text joins or makes one."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield doc_ids[start:end], texts[start:end]
+
+
+def encode_texts(texts: pa.Array, definition: str) -> pa.Array:
+    """The ids of each whole text, as bytes; null texts count as empty.
+
+    Each distinct piece of the texts is encoded once, however often they repeat it.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    encode, special = _encoder(definition)
+    starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[starts[0]:starts[-1]]
+    starts = starts - starts[0]
+    cuts = _pieces(text, starts, special)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(text)).dictionary_encode()
+    ids = pa.array(encode(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary()).take(pieces.indices)
+    return pc.binary_join(pa.LargeListArray.from_arrays(np.searchsorted(cuts, starts), ids), pa.scalar(b"", ids.type))
 
 
 def encode_text(text: str | None, definition: str) -> bytes:
     """The ids of the whole text."""
-    return _encoder(definition)((text or "").replace("\n", " "))
+    return encode_texts(pa.array([text], pa.string()), definition)[0].as_py()
 
 
 class PlaneWriter:
@@ -94,7 +162,7 @@ class PlaneWriter:
     besides the document at hand."""
 
     def __init__(self, out):
-        self.out, self.waiting = out, b""
+        self.out, self.waiting = out, bytearray()
         self.doc_ids: list[int] = []
         self.lengths: list[int] = []
         self.sizes: list[int] = []
@@ -106,9 +174,9 @@ class PlaneWriter:
         step = 4 * BLOCK_IDS
         while len(self.waiting) >= step:
             self._block(self.waiting[:step])
-            self.waiting = self.waiting[step:]
+            del self.waiting[:step]
 
-    def _block(self, ids: bytes) -> None:
+    def _block(self, ids: bytearray) -> None:
         for plane in np.frombuffer(ids, np.uint8).reshape(-1, 4).T:
             packed = zstandard.compress(plane.tobytes(), 3)
             self.sizes.append(len(packed))
@@ -163,11 +231,12 @@ def write_ids(docs: DataFrame, folder: str, end_id: int, tokenizer: str | None =
         system, base = locate(folder)
         path, writer = f"{base}/ids/{uuid.uuid4().hex}.idp", None
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                if writer is None:
-                    system.create_dir(f"{base}/ids", recursive=True)
-                    writer = PlaneWriter(system.open_output_stream(path))
-                writer.add(doc_id.as_py(), encode_text(text.as_py(), definition) + end)
+            if writer is None and len(batch):
+                system.create_dir(f"{base}/ids", recursive=True)
+                writer = PlaneWriter(system.open_output_stream(path))
+            for doc_ids, texts in _portions(*batch.columns):
+                for doc_id, ids in zip(doc_ids.to_pylist(), encode_texts(texts, definition)):
+                    writer.add(doc_id, ids.as_py() + end)
         if writer is not None:
             writer.close()
             writer.out.close()

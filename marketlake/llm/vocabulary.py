@@ -114,13 +114,32 @@ class Memo(dict):
             if len(self) >= self.limit:
                 self.clear()
             if Memo.used > Memo.ROOM:
-                for memo in Memo.others.values():
-                    memo.clear()
-                Memo.used = 0
+                self._forget_all()
             Memo.used += getsizeof(key) + getsizeof(value) + 100  # with its place in the table
             self[key] = value
         return value
 
+    @staticmethod
+    def _forget_all() -> None:
+        for memo in Memo.others.values():
+            memo.clear()
+        Memo.used = 0
+
+    def missing(self, keys: set[str]) -> list[str]:
+        """The keys without a value, for ``learn``; forgets all first if there is no room for theirs."""
+        if Memo.used > Memo.ROOM:
+            self._forget_all()
+        new = [key for key in keys if key not in self]
+        if len(self) + len(new) <= self.limit:
+            return new
+        self.clear()
+        return list(keys)
+
+    def learn(self, keys: list[str], values: list[bytes]) -> None:
+        """Adds values that were worked out together."""
+        Memo.used += sum(map(getsizeof, keys)) + sum(map(getsizeof, values)) + 100 * len(keys)
+        self.update(zip(keys, values))
+
 
 class ChunkMap:
     """Applies a function to the chunks of a text, once per distinct chunk.

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlake.llm import (
     chat_windows, decontamination, id_planes, imatch, language_id, near_duplicates, quality, queries, warc)
-from marketlake.llm.vocabulary import BYTE_BPE, WORD_BPE, load, read_definition
+from marketlake.llm.vocabulary import BYTE_BPE, WORD_BPE, Memo, load, read_definition
 from marketlake.llm.words import word_hashes
 
 rng = random.Random(5)
@@ -35,6 +36,36 @@ def test_ids_by_chunk_equal_the_library(text):
     assert np.frombuffer(id_planes.encode_text(text, d), "<i4").tolist() == load(d).encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_equal_the_library():
+    # made-up texts of letters, signs and special strings in odd places
+    odd = ["<|endo", "ftext|>", None, "", "a<|endoftext|>b", "<|ENDOFTEXT|>", "T\u0308 =\u0338", "it's 'tis", "\u0130x \u212a", "x\x1cy\x85z\xa0"]
+    pieces = [*"abST'  \n\t.,-<|>01", "É", "ß", "\u0301", "«", "東", "\xa0", "'re", "<|endoftext|>"]
+    texts = pa.array(odd + ["".join(rng.choices(pieces, k=9)) for _ in range(3000)])
+    d = read_definition(None, WORD_BPE)
+    for part in (texts, texts[5:]):
+        got = [np.frombuffer(ids.as_py(), "<i4").tolist() for ids in id_planes.encode_texts(part, d)]
+        assert got == [load(d).encode(t.as_py() or "", add_special_tokens=False).ids for t in part]
+
+
+def test_new_words_are_merged_together(monkeypatch):
+    def alone(memo, word):
+        raise AssertionError(f"{word} was merged alone")
+
+    d = read_definition(None, WORD_BPE)
+    id_planes._encoder.cache_clear()
+    monkeypatch.setattr(Memo, "__missing__", alone)
+    text = " ".join(VOCABULARY).title() + " été"
+    assert np.frombuffer(id_planes.encode_text(text, d), "<i4").tolist() == load(d).encode(text, add_special_tokens=False).ids
+
+
+def test_portions_hold_all_rows_in_order():
+    texts = pa.array(["ab", None, "c" * 30, "", "de", "fghijklm", "n"])
+    found = list(id_planes._portions(pa.array(range(7)), texts, 10))
+    assert [i for ids, _ in found for i in ids.to_pylist()] == list(range(7)) and len(found) > 2
+    assert [t for _, part in found for t in part.to_pylist()] == texts.to_pylist()
+    assert not list(id_planes._portions(pa.array([], pa.int64()), texts[:0]))
+
+
 def test_id_files_hold_all_documents_in_order(spark, tmp_out):
     texts = [None, "", "One two, three.", "<|endoftext|> x", "long words " * 50_000, "É ß 東京"]
     docs = docs_of(spark, texts).union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
